@@ -30,3 +30,17 @@ def join_lookup(
     if lookup.count() <= max_rows:
         return large.join(F.broadcast(lookup), on, how)
     return large.join(lookup, on, how)
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (a global ``agg``) to every row.
+
+    The single row is broadcast and matched on a constant key, so ``df`` keeps
+    its partitioning and nothing is multiplied.
+    """
+    key = "_scalar_key"
+    return (
+        df.withColumn(key, F.lit(1))
+        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
+        .drop(key)
+    )

@@ -47,7 +47,8 @@ def positioned(
     """Add ``position`` (1-based, in ``order``) and ``row_total`` (number of rows).
 
     For each column name in ``running``, also add ``running_<name>``: the sum of
-    that column over this row and every earlier row (NULLs skipped).
+    that column over this row and every earlier row (NULLs skipped), and
+    ``total_<name>``: its sum over all rows.
     """
     checkpoint_root(df.sparkSession)
     parts = _partition_count(df, num_partitions)
@@ -74,6 +75,7 @@ def positioned(
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_offset"),
         F.sum("_rows").over(everything).alias("row_total"),
         *[F.sum(f"_sum_{c}").over(before).alias(f"_offset_{c}") for c in running],
+        *[F.sum(f"_sum_{c}").over(everything).alias(f"total_{c}") for c in running],
     )
 
     out = sorted_parts

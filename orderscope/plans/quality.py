@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions import mean_of, money, shipping_days
 from orderscope.functions.sqltext import sql_money, sql_ratio
-from orderscope.operators.joins import join_lookup
+from orderscope.operators.joins import attach_scalars, join_lookup
 from orderscope.sources.schema import DIMENSION_COLUMNS, ORDER_LINE_COLUMNS
 
 _AUDITED = [
@@ -259,7 +259,7 @@ def validate_order_lines(lines: DataFrame) -> DataFrame:
     """One-row quality report: size, date span, gaps, duplicates and shipping days.
 
     Two passes: one of plain aggregates and one grouping on the full row for
-    the duplicate figures. Both end in one row and are joined on a constant.
+    the duplicate figures. Both end in one row, attached side by side.
     """
     days = shipping_days()
     basics = lines.agg(
@@ -277,7 +277,7 @@ def validate_order_lines(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("duplicate_groups"),
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("duplicate_rows"),
     )
-    joined = basics.withColumn("_one", F.lit(1)).join(dups.withColumn("_one", F.lit(1)), "_one")
+    joined = attach_scalars(basics, dups)
     return joined.select(
         "total_rows",
         "first_order_date",
