@@ -354,7 +354,7 @@ SELECT {", ".join(ORDER_LINE_COLUMNS)}, reasons FROM (
     CASE WHEN region IS NULL THEN 'missing_region' END,
     CASE WHEN postal_code IS NULL THEN 'missing_postal_code' END,
     CASE WHEN sales IS NULL THEN 'missing_sales' END,
-    CASE WHEN ship_date < order_date THEN 'ship_before_order' END], x -> x IS NOT NULL) AS reasons
+    CASE WHEN ship_date < order_date THEN 'ship_before_order' END], lambda x: x IS NOT NULL) AS reasons
   FROM order_lines)
 WHERE len(reasons) > 0
 """

@@ -9,6 +9,7 @@ order-line columns; a missing column is an error rather than a silent NULL.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,11 @@ def _looks_like_path(source: str) -> bool:
     return "/" in source or source.endswith(".parquet") or "://" in source
 
 
-def conform_to_schema(df: DataFrame, schema: StructType, what: str) -> DataFrame:
-    """Select the declared columns by name and cast them to the declared types.
+def conform_to_schema(
+    df: DataFrame, schema: StructType, what: str, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Select the declared columns by name and cast them to the declared types;
+    columns named in ``extra`` follow unchanged.
 
     Raises ValueError naming every declared column the input lacks.
     """
@@ -36,7 +40,8 @@ def conform_to_schema(df: DataFrame, schema: StructType, what: str) -> DataFrame
     if missing:
         raise ValueError(f"{what} lacks column(s): {', '.join(missing)}")
     return df.select(
-        *[F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
+        *[F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields],
+        *extra,
     )
 
 
@@ -57,6 +62,9 @@ def scan_order_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_source(spark, source, ORDER_LINE_SCHEMA, "order_lines")
 
 
+SCAN_ORDER_LINES_SQL = "SELECT " + ", ".join(f.name for f in ORDER_LINE_SCHEMA.fields) + " FROM order_lines"
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return os.path.join(folder, f"{name}.parquet")
