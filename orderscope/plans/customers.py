@@ -18,7 +18,9 @@ from orderscope.functions import mean_of, money, month_start, percent_of
 from orderscope.functions.sqltext import sql_money, sql_ratio
 from orderscope.operators.ranking import positioned, tile_of, top_n_per_group
 
-_ZERO = F.lit(0).cast("decimal(28,4)")
+
+def _zero():
+    return F.lit(0).cast("decimal(28,4)")
 
 
 def top_customers(lines: DataFrame, n: int = 10) -> DataFrame:
@@ -93,12 +95,12 @@ def revenue_concentration(lines: DataFrame, share: int = 10) -> DataFrame:
     top_count = F.ceil(F.col("row_total") / F.lit(share))
     sums = ranked.agg(
         F.sum("_rev").alias("_total"),
-        F.sum(F.when(F.col("position") <= top_count, F.coalesce(F.col("_rev"), _ZERO))).alias("_top"),
+        F.sum(F.when(F.col("position") <= top_count, F.coalesce(F.col("_rev"), _zero()))).alias("_top"),
     )
     return sums.select(
         money("_total").alias("total_revenue"),
-        money(F.coalesce(F.col("_top"), _ZERO)).alias("top_10_percent_customer_revenue"),
-        percent_of(F.coalesce(F.col("_top"), _ZERO), F.col("_total")).alias("top_10_percent_revenue_share"),
+        money(F.coalesce(F.col("_top"), _zero())).alias("top_10_percent_customer_revenue"),
+        percent_of(F.coalesce(F.col("_top"), _zero()), F.col("_total")).alias("top_10_percent_revenue_share"),
     )
 
 
@@ -190,7 +192,7 @@ def customer_rfm(lines: DataFrame, as_of: dt.date | None = None, tiles: int = 5)
     customers = known.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
         F.count_distinct("order_id").alias("frequency"),
-        F.coalesce(F.sum("sales"), _ZERO).alias("_monetary"),
+        F.coalesce(F.sum("sales"), _zero()).alias("_monetary"),
     )
     scored = customers
     for measure, direction, score in (
@@ -355,7 +357,7 @@ FROM a
 def customer_decile_curve(lines: DataFrame, tiles: int = 10) -> DataFrame:
     """Customers and revenue of each tenth of customer_id groups ranked by
     revenue, with the cumulative share of total revenue."""
-    cust = lines.groupBy("customer_id").agg(F.coalesce(F.sum("sales"), _ZERO).alias("_rev"))
+    cust = lines.groupBy("customer_id").agg(F.coalesce(F.sum("sales"), _zero()).alias("_rev"))
     ranked = positioned(cust, [F.desc("_rev"), F.asc_nulls_first("customer_id")])
     per_tile = ranked.groupBy(tile_of(F.col("position"), F.col("row_total"), tiles).alias("decile")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum("_rev").alias("_rev")

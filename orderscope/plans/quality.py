@@ -313,23 +313,24 @@ SELECT total_rows, first_order_date, last_order_date,
 FROM b, dup
 """
 
-# Failure reasons in the order they are listed.
-_REASONS = [
-    ("missing_order_id", F.col("order_id").isNull()),
-    ("missing_order_date", F.col("order_date").isNull()),
-    ("missing_customer_id", F.col("customer_id").isNull()),
-    ("missing_product_id", F.col("product_id").isNull()),
-    ("missing_region", F.col("region").isNull()),
-    ("missing_postal_code", F.col("postal_code").isNull()),
-    ("missing_sales", F.col("sales").isNull()),
-    ("ship_before_order", F.coalesce(F.col("ship_date") < F.col("order_date"), F.lit(False))),
-]
+def _reasons():
+    """Validation rules as (reason, failing test), in the order they are listed."""
+    return [
+        ("missing_order_id", F.col("order_id").isNull()),
+        ("missing_order_date", F.col("order_date").isNull()),
+        ("missing_customer_id", F.col("customer_id").isNull()),
+        ("missing_product_id", F.col("product_id").isNull()),
+        ("missing_region", F.col("region").isNull()),
+        ("missing_postal_code", F.col("postal_code").isNull()),
+        ("missing_sales", F.col("sales").isNull()),
+        ("ship_before_order", F.coalesce(F.col("ship_date") < F.col("order_date"), F.lit(False))),
+    ]
 
 
 def with_failure_reasons(lines: DataFrame) -> DataFrame:
     """Each line with ``reasons``: the validation rules it breaks, in rule order."""
     reasons = F.filter(
-        F.array(*[F.when(test, F.lit(name)) for name, test in _REASONS]), lambda r: r.isNotNull()
+        F.array(*[F.when(test, F.lit(name)) for name, test in _reasons()]), lambda r: r.isNotNull()
     )
     return lines.withColumn("reasons", reasons)
 

@@ -14,19 +14,24 @@ from pyspark.sql import functions as F
 from orderscope.functions import mean_of, money, percent_of
 from orderscope.functions.sqltext import sql_money, sql_ratio
 
-_DAYS = F.datediff(F.col("_last_ship"), F.col("_first_order"))
-_ORDER_SPAN = [F.min("order_date").alias("_first_order"), F.max("ship_date").alias("_last_ship")]
+def _days():
+    """Signed days from an order's earliest order date to its latest ship date."""
+    return F.datediff(F.col("_last_ship"), F.col("_first_order"))
+
+
+def _order_span():
+    return [F.min("order_date").alias("_first_order"), F.max("ship_date").alias("_last_ship")]
 
 
 def shipping_by_mode(lines: DataFrame) -> DataFrame:
     """Orders, revenue and mean order shipping days per ship mode, through
     (order_id, ship_mode) groups."""
-    orders = lines.groupBy("order_id", "ship_mode").agg(*_ORDER_SPAN, F.sum("sales").alias("_rev"))
+    orders = lines.groupBy("order_id", "ship_mode").agg(*_order_span(), F.sum("sales").alias("_rev"))
     per_mode = orders.groupBy("ship_mode").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("_rev").alias("_rev"),
-        F.sum(_DAYS).alias("_days"),
-        F.count(_DAYS).alias("_timed"),
+        F.sum(_days()).alias("_days"),
+        F.count(_days()).alias("_timed"),
     )
     return per_mode.select(
         "ship_mode",
@@ -56,8 +61,8 @@ def speed_band(days, fast_days: int = 2, standard_days: int = 5):
 
 def shipping_speed_groups(lines: DataFrame, fast_days: int = 2, standard_days: int = 5) -> DataFrame:
     """Orders per shipping-speed band and each band's share of all orders."""
-    orders = lines.groupBy("order_id").agg(*_ORDER_SPAN)
-    bands = orders.groupBy(speed_band(_DAYS, fast_days, standard_days).alias("shipping_speed_group")).agg(
+    orders = lines.groupBy("order_id").agg(*_order_span())
+    bands = orders.groupBy(speed_band(_days(), fast_days, standard_days).alias("shipping_speed_group")).agg(
         F.count(F.lit(1)).alias("total_orders")
     )
     return bands.select(
@@ -148,16 +153,16 @@ def shipping_delay_by_region(lines: DataFrame, slow_days: int = 5) -> DataFrame:
     orders = (
         lines.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "region", "ship_mode")
-        .agg(*_ORDER_SPAN)
+        .agg(*_order_span())
     )
     return (
         orders.groupBy("region", "ship_mode")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.sum(_DAYS).alias("_days"),
-            F.count(_DAYS).alias("_timed"),
-            F.count_if(_DAYS > slow_days).alias("slow_orders"),
-            F.count_if(_DAYS < 0).alias("negative_orders"),
+            F.sum(_days()).alias("_days"),
+            F.count(_days()).alias("_timed"),
+            F.count_if(_days() > slow_days).alias("slow_orders"),
+            F.count_if(_days() < 0).alias("negative_orders"),
         )
         .select(
             "region",
