@@ -22,6 +22,7 @@ from orderscope.sources.feed import (
     parse_plain_decimal,
     parse_whole_number,
 )
+from orderscope.operators.joins import join_lookup
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
 
 
@@ -66,10 +67,12 @@ def apply_line_corrections(lines: DataFrame, corrections: DataFrame) -> DataFram
     A delete removes every stored copy of the row_id; an update replaces
     sales, ship_date and ship_mode where the correction gives a value. The
     lines meet the corrections in one left join on row_id (a near-unique key,
-    so no skew); lines without a correction pass through unchanged.
+    so no skew); lines without a correction pass through unchanged. The
+    corrections are broadcast when their count allows, so the line table is
+    not shuffled for a small change set.
     """
     latest = latest_corrections(corrections)
-    joined = lines.join(latest, lines["row_id"] == latest["_row_id"], "left")
+    joined = join_lookup(lines, latest, F.col("row_id") == F.col("_row_id"), "left")
     kept = joined.where(F.col("_kind").isNull() | (F.col("_kind") != "delete"))
     is_update = F.col("_kind") == "update"
     out = [
@@ -111,10 +114,11 @@ def upsert_feed(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """The order-line table after loading the raw feed: the latest feed line
     of each row_id replaces every stored copy of that row_id, new row_ids are
     added, all other lines stay as stored. Loading the same feed into the
-    result again returns the result unchanged."""
-    incoming = latest_feed_lines(conform_order_feed(feed))
+    result again returns the result unchanged. The incoming ids are
+    broadcast when their count allows, so the stored lines are not shuffled."""
+    incoming = latest_feed_lines(conform_order_feed(feed)).checkpoint(eager=True)
     replaced = incoming.select(F.col("row_id").alias("_row_id"))
-    untouched = lines.join(replaced, lines["row_id"] == replaced["_row_id"], "left_anti")
+    untouched = join_lookup(lines, replaced, F.col("row_id") == F.col("_row_id"), "left_anti")
     return untouched.select(*ORDER_LINE_COLUMNS).unionByName(incoming)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -61,15 +62,28 @@ REPORT_ANALYSES: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 ]
 
 
+# Tables written at the same time: independent Spark jobs share the
+# executors, so small analyses do not leave most of them idle.
+PARALLEL_WRITES = 4
+
+
+def _write_all(lines: DataFrame, folder: str, analyses) -> None:
+    def write(item):
+        name, analysis = item[0], item[1]
+        replace_table(analysis(lines), os.path.join(folder, name))
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(write, analyses))
+
+
 def dashboard_tables(lines: DataFrame, folder: str) -> DataFrame:
     """Write the seven panel tables under ``folder`` and report each panel's
     row count and the sum of its rounded revenue column, read back."""
     spark = lines.sparkSession
+    _write_all(lines, folder, DASHBOARD_PANELS)
     summaries = []
-    for panel, analysis, revenue_column in DASHBOARD_PANELS:
-        path = os.path.join(folder, panel)
-        replace_table(analysis(lines), path)
-        written = read_table(spark, path)
+    for panel, _, revenue_column in DASHBOARD_PANELS:
+        written = read_table(spark, os.path.join(folder, panel))
         summaries.append(
             written.agg(
                 F.count(F.lit(1)).alias("row_count"),
@@ -83,12 +97,11 @@ def analysis_report(lines: DataFrame, folder: str) -> DataFrame:
     """Write each of the twenty-seven standard analyses as a table under
     ``folder`` and report the rows written per analysis."""
     spark = lines.sparkSession
+    _write_all(lines, folder, REPORT_ANALYSES)
     counts = []
-    for name, analysis in REPORT_ANALYSES:
-        path = os.path.join(folder, name)
-        replace_table(analysis(lines), path)
+    for name, _ in REPORT_ANALYSES:
         counts.append(
-            read_table(spark, path)
+            read_table(spark, os.path.join(folder, name))
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("analysis"), "row_count")
         )
