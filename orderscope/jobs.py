@@ -142,6 +142,10 @@ def feed_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.feed_load_reconciliation(tables.order_feed(spark, folder), _lines(spark, folder))
 
 
+def feed_lateness_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.feed_lateness_by_file(tables.order_feed(spark, folder))
+
+
 def line_sales_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return quality.line_sales_outliers(_lines(spark, folder))
 
@@ -236,9 +240,17 @@ def target_attainment(spark: SparkSession, folder: str) -> DataFrame:
     return markets.target_attainment(_lines(spark, folder), tables.growth_targets(spark, folder))
 
 
+def ship_mode_mix_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.ship_mode_mix_by_segment(_lines(spark, folder))
+
+
 # Products
 
 
+def product_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_lifecycle(_lines(spark, folder))
+
+
 def sales_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
     return products.sales_by_subcategory(_lines(spark, folder))
 

@@ -22,6 +22,7 @@ from orderscope.sources.feed import (
     parse_plain_decimal,
     parse_whole_number,
 )
+from orderscope.functions import money
 from orderscope.operators.joins import join_lookup
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
 
@@ -173,6 +174,34 @@ FROM p LEFT JOIN k ON p.id = k.row_id GROUP BY source_file
 """
 
 
+def feed_lateness_by_file(feed: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per export file, as received: lines, lines received more than
+    ``late_after_days`` after their order date (UTC receipt day) and their
+    revenue: the exports that lag most."""
+    typed = conform_order_feed(feed)
+    received_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    late = F.datediff(received_day, F.col("order_date")) > late_after_days
+    return (
+        typed.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(late).alias("late_lines"),
+            F.sum(F.when(late, F.col("sales"))).alias("_late_rev"),
+        )
+        .select("source_file", "lines", "late_lines", money("_late_rev").alias("late_revenue"))
+        .orderBy(F.desc("late_lines"), F.asc_nulls_first("source_file"))
+    )
+
+
+FEED_LATENESS_BY_FILE_SQL = f"""
+WITH t AS (SELECT source_file, {SQL_FEED_DATE.format(c="order_date")} AS d, {SQL_PLAIN_DECIMAL.format(c="sales")} AS s,
+                  CAST(timezone('UTC', received_at) AS DATE) AS r FROM order_feed)
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE date_diff('day', d, r) > 7) AS late_lines,
+       CAST(round(sum(s) FILTER (WHERE date_diff('day', d, r) > 7), 2) AS DECIMAL(38,2)) AS late_revenue
+FROM t GROUP BY source_file
+"""
+
+
 def with_order_period(lines: DataFrame) -> DataFrame:
     """Order lines plus order_year and order_month (NULL for undated lines)."""
     return lines.select(

@@ -280,3 +280,28 @@ SELECT target_year, region, CAST(tg AS DECIMAL(38,2)) AS target_growth_percent,
             THEN (CASE WHEN prev > 0 THEN (rev - prev) * 100 >= tg * prev ELSE (rev - prev) * 100 <= tg * prev END) END AS met
 FROM j
 """
+
+
+def ship_mode_mix_by_segment(lines: DataFrame) -> DataFrame:
+    """Orders and revenue per ship mode inside each customer segment, with the
+    mode's share of the segment's revenue: which segments pay for faster shipping."""
+    mix = lines.groupBy("segment", "ship_mode").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("sales").alias("_rev")
+    )
+    with_segment = mix.withColumn("_segment_rev", F.sum("_rev").over(Window.partitionBy("segment")))
+    return with_segment.select(
+        "segment",
+        "ship_mode",
+        "orders",
+        money("_rev").alias("total_revenue"),
+        percent_of("_rev", "_segment_rev").alias("revenue_share_percent"),
+    ).orderBy(F.asc_nulls_first("segment"), F.desc("orders"), F.asc_nulls_first("ship_mode"))
+
+
+SHIP_MODE_MIX_BY_SEGMENT_SQL = f"""
+WITH m AS (SELECT segment, ship_mode, count(DISTINCT order_id) AS orders, sum(sales) AS rev
+           FROM order_lines GROUP BY segment, ship_mode),
+s AS (SELECT *, sum(rev) OVER (PARTITION BY segment) AS seg FROM m)
+SELECT segment, ship_mode, orders, {sql_money("rev")} AS total_revenue, {sql_ratio("rev", "seg", 100)} AS revenue_share_percent
+FROM s
+"""

@@ -302,3 +302,30 @@ SELECT first_sub_category, second_sub_category, together, {sql_ratio("together",
        CAST(together AS DOUBLE) * n / (CAST(sa.holding AS DOUBLE) * sb.holding) AS lift
 FROM p, n, s sa, s sb WHERE sa.sub_category = first_sub_category AND sb.sub_category = second_sub_category
 """
+
+
+def product_lifecycle(lines: DataFrame) -> DataFrame:
+    """First and last month a product id sold in, the number of months it sold
+    in and its lifetime revenue: catalogue introductions and retirements."""
+    dated = lines.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
+    return (
+        dated.groupBy("product_id")
+        .agg(
+            F.min(F.trunc("order_date", "month")).alias("first_sale_month"),
+            F.max(F.trunc("order_date", "month")).alias("last_sale_month"),
+            F.count_distinct(F.trunc("order_date", "month")).alias("active_months"),
+            F.sum("sales").alias("_rev"),
+        )
+        .select(
+            "product_id", "first_sale_month", "last_sale_month", "active_months", money("_rev").alias("total_revenue")
+        )
+        .orderBy("first_sale_month", "product_id")
+    )
+
+
+PRODUCT_LIFECYCLE_SQL = f"""
+SELECT product_id, min(date_trunc('month', order_date))::DATE AS first_sale_month,
+       max(date_trunc('month', order_date))::DATE AS last_sale_month,
+       count(DISTINCT date_trunc('month', order_date)) AS active_months, {sql_money("sum(sales)")} AS total_revenue
+FROM order_lines WHERE product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY product_id
+"""
