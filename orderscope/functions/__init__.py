@@ -2,30 +2,24 @@
 
 from orderscope.functions.measures import (
     MONEY,
-    distinct_customers,
-    distinct_orders,
     growth_percent,
     mean_of,
     money,
     month_name,
     month_start,
     percent_of,
-    revenue,
     round_ratio,
     shipping_days,
 )
 
 __all__ = [
     "MONEY",
-    "distinct_customers",
-    "distinct_orders",
     "growth_percent",
     "mean_of",
     "money",
     "month_name",
     "month_start",
     "percent_of",
-    "revenue",
     "round_ratio",
     "shipping_days",
 ]

@@ -32,20 +32,6 @@ def money(c: Column | str) -> Column:
     return F.round(col_or_name(c), 2).cast(MONEY)
 
 
-def revenue(column: str = "sales") -> Column:
-    """Exact sum of sales; NULL sales are skipped, all-NULL gives NULL."""
-    return F.sum(column)
-
-
-def distinct_orders(column: str = "order_id") -> Column:
-    """Distinct non-NULL order ids."""
-    return F.count_distinct(column)
-
-
-def distinct_customers(column: str = "customer_id") -> Column:
-    return F.count_distinct(column)
-
-
 def shipping_days(ship: str = "ship_date", order: str = "order_date") -> Column:
     """Signed whole days from ordering to shipping; NULL if either date is NULL."""
     return F.datediff(F.col(ship), F.col(order))

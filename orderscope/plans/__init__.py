@@ -1,0 +1 @@
+"""The analyses, grouped by subject."""
