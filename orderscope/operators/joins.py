@@ -44,3 +44,15 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
         .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
         .drop(key)
     )
+
+
+def ids_present(big_ids: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``wanted[column]`` that also occur in ``big_ids[column]``.
+
+    The wanted ids (a feed or a change log, much smaller than the table) go
+    through :func:`join_lookup`, so the large id column is only scanned when
+    they fit the broadcast limit; the result is no larger than ``wanted``.
+    """
+    keys = wanted.select(F.col(column).alias("_wanted")).where(F.col("_wanted").isNotNull()).distinct()
+    hits = join_lookup(big_ids.select(column), keys, F.col(column) == F.col("_wanted"), "left_semi")
+    return hits.distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions import mean_of, money, month_start, percent_of
 from orderscope.functions.sqltext import sql_money, sql_ratio
+from orderscope.operators.joins import attach_scalars
 from orderscope.operators.ranking import positioned, tile_of, top_n_per_group
 
 
@@ -186,14 +187,21 @@ def customer_rfm(lines: DataFrame, as_of: dt.date | None = None, tiles: int = 5)
     distributed ranking operator, each adding one score column.
     """
     known = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    if as_of is None:
-        latest = known.agg(F.max("order_date")).first()[0]
-        as_of = (latest + dt.timedelta(days=1)) if latest is not None else dt.date(1970, 1, 1)
     customers = known.groupBy("customer_id").agg(
-        F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
+        F.max("order_date").alias("_last"),
         F.count_distinct("order_id").alias("frequency"),
         F.coalesce(F.sum("sales"), _zero()).alias("_monetary"),
     )
+    if as_of is None:
+        # The day after the latest order date, attached as a one-row aggregate.
+        latest = known.agg(F.date_add(F.max("order_date"), 1).alias("_as_of"))
+        customers = attach_scalars(customers, latest)
+        reference = F.col("_as_of")
+    else:
+        reference = F.lit(as_of)
+    customers = customers.select(
+        "customer_id", F.datediff(reference, F.col("_last")).alias("recency_days"), "frequency", "_monetary"
+    )
     scored = customers
     for measure, direction, score in (
         ("recency_days", F.desc, "recency_score"),

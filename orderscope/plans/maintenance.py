@@ -23,7 +23,7 @@ from orderscope.sources.feed import (
     parse_whole_number,
 )
 from orderscope.functions import money
-from orderscope.operators.joins import join_lookup
+from orderscope.operators.joins import ids_present, join_lookup
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
 
 
@@ -136,7 +136,10 @@ SELECT {", ".join(ORDER_LINE_COLUMNS)} FROM l
 
 def feed_load_reconciliation(feed: DataFrame, lines: DataFrame) -> DataFrame:
     """Per export file: rows, distinct line ids, unparseable dates and sales,
-    lines already in the order-line table, and the receipt time span."""
+    lines already in the order-line table, and the receipt time span.
+
+    Only the feed's ids are looked up in the line table (see
+    :func:`orderscope.operators.joins.ids_present`)."""
     parsed = feed.select(
         "source_file",
         "received_at",
@@ -145,7 +148,8 @@ def feed_load_reconciliation(feed: DataFrame, lines: DataFrame) -> DataFrame:
         parse_feed_date(F.col("order_date")).isNull().alias("_bad_date"),
         parse_plain_decimal(F.col("sales")).isNull().alias("_bad_sales"),
     )
-    known = lines.select(F.col("row_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    known = ids_present(lines, parsed.select(F.col("_row_id").alias("row_id")), "row_id")
+    known = known.select(F.col("row_id").alias("_known"))
     flagged = parsed.join(known, parsed["_row_id"] == known["_known"], "left")
     return (
         flagged.groupBy("source_file")
@@ -211,6 +215,11 @@ def with_order_period(lines: DataFrame) -> DataFrame:
     )
 
 
+# Upper bound on rows per written file, so a busy month is split into
+# several files even inside one task.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def write_partitioned_by_month(lines: DataFrame, path: str, num_partitions: int | None = None) -> None:
     """Replace the table at ``path`` with the lines, partitioned by order year
     and month.
@@ -225,6 +234,7 @@ def write_partitioned_by_month(lines: DataFrame, path: str, num_partitions: int
         with_order_period(lines)
         .repartitionByRange(parts, "order_year", "order_month", "row_id")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy("order_year", "order_month")
         .parquet(path)
     )

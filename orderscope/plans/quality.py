@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions import mean_of, money, shipping_days
 from orderscope.functions.sqltext import sql_money, sql_ratio
-from orderscope.operators.joins import attach_scalars, join_lookup
+from orderscope.operators.joins import attach_scalars, ids_present, join_lookup
 from orderscope.sources.schema import DIMENSION_COLUMNS, ORDER_LINE_COLUMNS
 
 _AUDITED = [
@@ -362,12 +362,15 @@ WHERE len(reasons) > 0
 
 
 def orphan_corrections(corrections: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct correction rows whose row_id matches no order line."""
-    known = lines.select("row_id").where(F.col("row_id").isNotNull())
+    """Distinct correction rows whose row_id matches no order line.
+
+    Only the corrected ids are looked up in the line table, so the lines'
+    row_id column is scanned, not shuffled, when the log fits a broadcast.
+    """
+    corrections = corrections.select("change_id", "row_id", "changed_at", "change_type").distinct()
+    known = ids_present(lines, corrections, "row_id")
     return (
-        corrections.select("change_id", "row_id", "changed_at", "change_type")
-        .distinct()
-        .join(known, "row_id", "left_anti")
+        corrections.join(known, "row_id", "left_anti")
         .select("change_id", "row_id", "changed_at", "change_type")
         .orderBy("change_id")
     )

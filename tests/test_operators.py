@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from orderscope.functions import round_ratio
+from orderscope.operators.joins import join_lookup
 from orderscope.operators.ranking import positioned, tile_of, top_n_per_group
 from orderscope.operators.selection import kth_smallest
 
@@ -83,3 +84,12 @@ def test_round_ratio_is_exact_half_away_from_zero(spark):
         sign = -1 if exact < 0 else 1
         expected = sign * abs(exact).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert value == expected, (num, den)
+
+
+def test_lookup_join_same_rows_above_and_below_the_broadcast_limit(spark):
+    big = spark.createDataFrame([(i % 50, i) for i in range(1000)], "k long, v long")
+    small = spark.createDataFrame([(k, k * 10) for k in range(0, 60, 3)], "k long, w long")
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        broadcast = sorted(map(tuple, join_lookup(big, small, "k", how).collect()), key=repr)
+        shuffled = sorted(map(tuple, join_lookup(big, small, "k", how, max_rows=0).collect()), key=repr)
+        assert broadcast == shuffled
