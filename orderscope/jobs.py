@@ -338,6 +338,14 @@ def customer_decile_curve(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_decile_curve(_lines(spark, folder))
 
 
+
+def customer_tenure_value(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_tenure_value(_lines(spark, folder))
+
+
+def customer_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segment_migration(_lines(spark, folder))
+
 # Shipping and orders
 
 

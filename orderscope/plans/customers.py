@@ -390,3 +390,138 @@ SELECT decile, customers, {sql_money("rev")} AS decile_revenue,
          AS cumulative_share_percent
 FROM d
 """
+
+
+def _tenure_labels(bounds: tuple[int, ...]) -> list[tuple[int, str]]:
+    """(lowest month, label) of each tenure band: [0, b1), [b1, b2), ..., [bn, inf)."""
+    starts = [0, *bounds]
+    labels = []
+    for i, lo in enumerate(starts):
+        if i + 1 == len(starts):
+            labels.append((lo, f"{lo}+ months"))
+        elif starts[i + 1] - 1 == lo:
+            labels.append((lo, f"{lo} months"))
+        else:
+            labels.append((lo, f"{lo}-{starts[i + 1] - 1} months"))
+    return labels
+
+
+def customer_tenure_value(lines: DataFrame, bounds: tuple[int, ...] = (1, 6, 12, 24)) -> DataFrame:
+    """Revenue by customer tenure: months from a customer's first order month to
+    the month of the sale, in bands starting at 0 and at each of ``bounds``.
+
+    Compares what new accounts bring in with what established ones do. Works
+    on the customer-month grain, so the largest account adds at most one row
+    per month it bought in.
+    """
+    cm = _customer_months(lines, with_revenue=True)
+    months = F.months_between("sales_month", "cohort_month").cast("int")
+    labels = _tenure_labels(bounds)
+    band_start = F.lit(labels[0][0])
+    for lo, _ in labels[1:]:
+        band_start = F.when(months >= lo, F.lit(lo)).otherwise(band_start)
+    label = F.lit(labels[-1][1])
+    for lo, text in reversed(labels[:-1]):
+        label = F.when(F.col("min_months") == lo, F.lit(text)).otherwise(label)
+    bands = cm.groupBy(band_start.alias("min_months")).agg(
+        F.count_distinct("customer_id").alias("customers"), F.sum("_rev").alias("_rev")
+    )
+    return bands.select(
+        label.alias("tenure_band"),
+        "min_months",
+        "customers",
+        money("_rev").alias("total_revenue"),
+        percent_of(F.col("_rev"), F.sum("_rev").over(Window.partitionBy())).alias("revenue_share_percent"),
+        mean_of(F.col("_rev"), F.col("customers")).alias("revenue_per_customer"),
+    ).orderBy("min_months")
+
+
+def _tenure_value_sql(bounds: tuple[int, ...] = (1, 6, 12, 24)) -> str:
+    labels = _tenure_labels(bounds)
+    start = " ".join(f"WHEN months >= {lo} THEN {lo}" for lo, _ in reversed(labels[1:]))
+    text = " ".join(f"WHEN {lo} THEN '{t}'" for lo, t in labels)
+    return f"""
+WITH cm AS (SELECT customer_id, date_trunc('month', order_date)::DATE AS m, sum(sales) AS rev FROM order_lines
+            WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT customer_id, min(m) AS first_m FROM cm GROUP BY 1),
+t AS (SELECT cm.customer_id, cm.rev, CAST(date_diff('month', f.first_m, cm.m) AS INT) AS months
+      FROM cm JOIN f USING (customer_id)),
+b AS (SELECT customer_id, rev, CASE {start} ELSE 0 END AS lo FROM t),
+g AS (SELECT lo, count(DISTINCT customer_id) AS customers, sum(rev) AS rev FROM b GROUP BY lo)
+SELECT CASE lo {text} END AS tenure_band, lo AS min_months, customers, {sql_money("rev")} AS total_revenue,
+       {sql_ratio("rev", "sum(rev) OVER ()", 100)} AS revenue_share_percent,
+       {sql_ratio("rev", "customers")} AS revenue_per_customer
+FROM g
+"""
+
+
+CUSTOMER_TENURE_VALUE_SQL = _tenure_value_sql()
+
+
+def customer_segment_migration(lines: DataFrame) -> DataFrame:
+    """How customers move between segments from one active year to the next.
+
+    A customer's segment in a year is the one on most of its lines that year
+    (ties to the alphabetically first), compared after trimming and ignoring
+    case so that spelling variants are not counted as moves. Each row is one
+    (from year, to year, from segment, to segment) transition between a
+    customer's consecutive active years, with the customers making it, their
+    share of the from-segment's customers, and their revenue in both years.
+    Rows with equal segments are the customers who stayed.
+    """
+    seg = F.lower(F.trim(F.col("segment")))
+    known = lines.where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & (seg != "")
+    )
+    per_segment = known.groupBy("customer_id", F.year("order_date").alias("_year"), seg.alias("_seg")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("sales").alias("_rev")
+    )
+    per_year = per_segment.groupBy("customer_id", "_year").agg(
+        F.min_by("_seg", F.struct(-F.col("_lines"), F.col("_seg"))).alias("_seg"),
+        F.sum("_rev").alias("_rev"),
+    )
+    w = Window.partitionBy("customer_id").orderBy("_year")
+    moves = per_year.select(
+        F.lag("_year").over(w).alias("from_year"),
+        F.col("_year").alias("to_year"),
+        F.lag("_seg").over(w).alias("_from"),
+        F.col("_seg").alias("_to"),
+        F.lag("_rev").over(w).alias("_before"),
+        F.col("_rev").alias("_after"),
+    ).where(F.col("from_year").isNotNull())
+    grouped = moves.groupBy("from_year", "to_year", "_from", "_to").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_before").alias("_before"),
+        F.sum("_after").alias("_after"),
+    )
+    leaving = F.sum("customers").over(Window.partitionBy("from_year", "_from"))
+    return grouped.select(
+        "from_year",
+        "to_year",
+        F.initcap("_from").alias("from_segment"),
+        F.initcap("_to").alias("to_segment"),
+        "customers",
+        percent_of(F.col("customers"), leaving).alias("share_of_from_percent"),
+        money("_before").alias("revenue_before"),
+        money("_after").alias("revenue_after"),
+    ).orderBy("from_year", "to_year", "from_segment", "to_segment")
+
+
+def _title(expr: str) -> str:
+    return f"array_to_string(list_transform(string_split({expr}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+
+
+CUSTOMER_SEGMENT_MIGRATION_SQL = f"""
+WITH k AS (SELECT customer_id, year(order_date) AS y, lower(trim(segment)) AS s, sales FROM order_lines
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND lower(trim(segment)) <> ''),
+cys AS (SELECT customer_id, y, s, count(*) AS n, sum(sales) AS rev FROM k GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id, y ORDER BY n DESC, s) AS rn FROM cys),
+cy AS (SELECT customer_id, y, max(CASE WHEN rn = 1 THEN s END) AS s, sum(rev) AS rev FROM r GROUP BY 1, 2),
+t AS (SELECT lag(y) OVER w AS fy, y AS ty, lag(s) OVER w AS fs, s AS ts, lag(rev) OVER w AS rb, rev AS ra
+      FROM cy WINDOW w AS (PARTITION BY customer_id ORDER BY y)),
+g AS (SELECT fy, ty, fs, ts, count(*) AS c, sum(rb) AS rb, sum(ra) AS ra FROM t WHERE fy IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT fy AS from_year, ty AS to_year, {_title("fs")} AS from_segment, {_title("ts")} AS to_segment,
+       c AS customers, {sql_ratio("c", "sum(c) OVER (PARTITION BY fy, fs)", 100)} AS share_of_from_percent,
+       {sql_money("rb")} AS revenue_before, {sql_money("ra")} AS revenue_after
+FROM g
+"""
