@@ -51,10 +51,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", os.environ.get("ORDERSCOPE_DRIVER_MEMORY", "8g"))
     )
-    if SparkSession.getActiveSession() is None:
-        builder = builder.config(
-            "spark.checkpoint.dir", tempfile.mkdtemp(prefix="orderscope-checkpoints-")
-        )
     spark = builder.getOrCreate()
+    sc = spark.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderscope-checkpoints-"))
     checkpoint_root(spark)
     return spark
