@@ -18,6 +18,7 @@ def join_lookup(
     on: Sequence[str] | str | Column,
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
+    large_key: str | None = None,
 ) -> DataFrame:
     """Join ``large`` with an aggregated ``lookup``.
 
@@ -25,11 +26,20 @@ def join_lookup(
     broadcast only when it has at most ``max_rows`` rows, which keeps the large
     side where it is, however skewed its keys. Above the limit the join is a
     regular shuffle join.
+
+    ``large_key`` names the column of ``large`` that an equality ``on`` uses.
+    In a shuffle left or anti join, rows of ``large`` with a NULL key would
+    all hash to one task although they cannot match; with the key named they
+    bypass the join and are added back with NULL lookup columns.
     """
     lookup = lookup.checkpoint(eager=True)
     if lookup.count() <= max_rows:
         return large.join(F.broadcast(lookup), on, how)
-    return large.join(lookup, on, how)
+    if large_key is None or how not in ("left", "left_outer", "left_anti"):
+        return large.join(lookup, on, how)
+    keyed = large.where(F.col(large_key).isNotNull()).join(lookup, on, how)
+    unkeyed = large.where(F.col(large_key).isNull())
+    return keyed.unionByName(unkeyed, allowMissingColumns=True)
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def apply_line_corrections(lines: DataFrame, corrections: DataFrame) -> DataFram
     not shuffled for a small change set.
     """
     latest = latest_corrections(corrections)
-    joined = join_lookup(lines, latest, F.col("row_id") == F.col("_row_id"), "left")
+    joined = join_lookup(lines, latest, F.col("row_id") == F.col("_row_id"), "left", large_key="row_id")
     kept = joined.where(F.col("_kind").isNull() | (F.col("_kind") != "delete"))
     is_update = F.col("_kind") == "update"
     out = [
@@ -119,7 +119,7 @@ def upsert_feed(lines: DataFrame, feed: DataFrame) -> DataFrame:
     broadcast when their count allows, so the stored lines are not shuffled."""
     incoming = latest_feed_lines(conform_order_feed(feed)).checkpoint(eager=True)
     replaced = incoming.select(F.col("row_id").alias("_row_id"))
-    untouched = join_lookup(lines, replaced, F.col("row_id") == F.col("_row_id"), "left_anti")
+    untouched = join_lookup(lines, replaced, F.col("row_id") == F.col("_row_id"), "left_anti", large_key="row_id")
     return untouched.select(*ORDER_LINE_COLUMNS).unionByName(incoming)
 
 

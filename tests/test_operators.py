@@ -93,3 +93,20 @@ def test_lookup_join_same_rows_above_and_below_the_broadcast_limit(spark):
         broadcast = sorted(map(tuple, join_lookup(big, small, "k", how).collect()), key=repr)
         shuffled = sorted(map(tuple, join_lookup(big, small, "k", how, max_rows=0).collect()), key=repr)
         assert broadcast == shuffled
+
+
+def test_lookup_join_null_keys_bypass_the_shuffle_with_the_same_rows(spark):
+    # A third of the large side has a NULL key, which can never match.
+    rows = [(None if i % 3 == 0 else i % 40, i) for i in range(900)]
+    big = spark.createDataFrame(rows, "k long, v long")
+    small = spark.createDataFrame([(k, k * 10) for k in range(0, 60, 4)] + [(None, -1)], "k long, w long")
+    small = small.withColumnRenamed("k", "lk")
+    on = big["k"] == small["lk"]
+    for how in ("left", "left_anti", "inner", "left_semi"):
+        broadcast = sorted(map(tuple, join_lookup(big, small, on, how).collect()), key=repr)
+        plain = sorted(map(tuple, join_lookup(big, small, on, how, max_rows=0).collect()), key=repr)
+        split = sorted(map(tuple, join_lookup(big, small, on, how, max_rows=0, large_key="k").collect()), key=repr)
+        assert broadcast == plain == split, how
+    kept = join_lookup(big, small, on, "left", max_rows=0, large_key="k")
+    assert kept.columns == ["k", "v", "lk", "w"]
+    assert kept.where("k IS NULL").count() == 300
