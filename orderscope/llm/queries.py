@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm import embedding_dedup, exact_dedup, simhash_dedup
+from orderscope.llm import embedding_dedup, exact_dedup, packing, piece_codec, simhash_dedup, token_store
+from orderscope.session import scratch_path
 
 NEAR_SHINGLE_WORDS = 4
 NEAR_MAX_BITS = 4
+STORE_END_ID = 0
+PACKING_END_ID = 1
+SEQUENCE_TOKENS = 2048
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of texts equal but for white space."""
     found = exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
@@ -31,3 +41,32 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 or more."""
     found = embedding_dedup.linked_vectors(_table(spark, folder, "embeddings"), threshold=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids lie in a token store of the corpus, and their checksum."""
+    path = scratch_path(spark, "token-store")
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    token_store.write_tokens(_table(spark, folder, "documents"), path, tokenizer, STORE_END_ID)
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    found = piece_codec.encoded_pieces(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    found = packing.packed_sequences(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), PACKING_END_ID, SEQUENCE_TOKENS
+    )
+    return found.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
