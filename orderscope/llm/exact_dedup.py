@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.llm.storage import session_settings, stored
+from orderscope.llm.storage import located, session_settings, stored
 from orderscope.session import scratch_path
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -44,8 +44,7 @@ def exact_duplicates(
     spark = docs.sparkSession
     state = state or scratch_path(spark, "seen-texts")
     content = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
-    texts = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    texts = texts.select(
+    texts = located(docs, "doc_id", "text").select(
         digest(content).alias("digest"), "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("length"), "file", "row",
         content.alias("content"),
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm import embedding_dedup, exact_dedup, packing, piece_codec, simhash_dedup, token_store
+from orderscope.llm import embedding_dedup, exact_dedup, line_dedup, packing, piece_codec, simhash_dedup, token_store
 from orderscope.session import scratch_path
 
 NEAR_SHINGLE_WORDS = 4
@@ -70,3 +70,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier in the corpus."""
+    return line_dedup.without_repeated_runs(_table(spark, folder, "documents"))

@@ -21,6 +21,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def located(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of a DataFrame read straight from files, with each row's ``file`` and ``row`` in it."""
+    place = docs.metadataColumn("_metadata")
+    return docs.select(*columns, place["file_path"].alias("file"), place["row_index"].alias("row"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, **settings: str) -> Iterator[None]:
     """Set session options, written with ``__`` for each dot, and put the earlier values back."""
