@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm import embedding_dedup, exact_dedup, line_dedup, packing, piece_codec, simhash_dedup, token_store
+from orderscope.llm import embedding_dedup, exact_dedup, line_dedup, packing, piece_codec, simhash_dedup, token_store, toxicity
+from orderscope.llm import personal_data as personal_data_spans
 from orderscope.session import scratch_path
 
 NEAR_SHINGLE_WORDS = 4
@@ -75,3 +76,33 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier in the corpus."""
     return line_dedup.without_repeated_runs(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = toxicity.held_out(F.col("doc_id"))
+    model = toxicity.fitted_model(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the fixed formats, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = personal_data_spans.personal_spans(docs, personal_data_spans.fitted_spans(docs))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    kinds = F.transform("fixed", lambda x: x["kind"])
+
+    def counted(kind: str) -> Column:
+        return (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[counted(kind) for kind in personal_data_spans.KINDS],
+        F.sha2(listed("fixed").cast("binary"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -11,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.components import connected_components
-from orderscope.llm.storage import stored
+from orderscope.llm.storage import located, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -43,32 +41,43 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def simhash_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    input row: ``doc_id``, ``fingerprint`` (a long holding the 64 bits) and
-    ``component_id``, the smallest doc_id of the group.
+    ``docs`` needs ``doc_id`` and ``text`` and must be read straight from files, because a
+    document is located by its file and row number (``storage.stored`` writes a computed
+    DataFrame to files). Returns one row per input row: ``doc_id``, ``fingerprint`` (a long
+    holding the 64 bits), ``component_id`` (the smallest doc_id of the group), ``kept`` and
+    the locator ``file`` and ``row``. Exactly one row of each group is kept: the smallest
+    doc_id (NULL last), then the first place.
 
     NULL, empty and blank texts share fingerprint 0 and are linked like any others. A row
     without a doc_id gets a fingerprint and a group but never names one, unless the whole
-    group lacks ids. An empty table gives an empty result.
+    group lacks ids. An empty table gives an empty result. Other columns are ignored.
 
     Documents with equal fingerprints are merged first, so copies cost nothing later.
     """
 
-    def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = np.array([fingerprint(text, shingle_words) for text in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": prints.view(np.int64)})
+    @F.pandas_udf("long")
+    def fingerprints(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], dtype=np.uint64).view(np.int64))
 
-    ids = docs.select(F.col("doc_id").cast("long"), "text")
-    marked = stored(ids.mapInPandas(fingerprints, "doc_id long, fingerprint long"), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    texts = located(docs, F.col("doc_id").cast("long"), "text")
+    marked = stored(texts.select("doc_id", fingerprints("text").alias("fingerprint"), "file", "row"), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file", "row")
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min(place).alias("best")), "distinct-fingerprints")
     groups = connected_components(close_fingerprints(distinct.select("fingerprint"), max_bits))
     grouped = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "best", F.coalesce("component", "fingerprint").alias("component")
+    )
+    names = grouped.groupBy("component").agg(F.min("best").alias("best"))
+    named = stored(grouped.drop("best").join(names, "component").select("fingerprint", "best"), "fingerprint-groups")
+    best = F.col("best")
+    return marked.join(named, "fingerprint").select(
+        "doc_id",
+        "fingerprint",
+        best["doc_id"].alias("component_id"),
+        ((best["file"] == F.col("file")) & (best["row"] == F.col("row"))).alias("kept"),
+        "file",
+        "row",
     )
-    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(names, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderscope.session import scratch_path
 
@@ -21,12 +21,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def located(docs: DataFrame, *columns: str) -> DataFrame:
+def located(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """``columns`` of a DataFrame read straight from files, with each row's ``file`` and ``row`` in it."""
     place = docs.metadataColumn("_metadata")
     return docs.select(*columns, place["file_path"].alias("file"), place["row_index"].alias("row"))
 
 
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows at the places ``dropped(file, row)``; all columns stay as they are."""
+    place = docs.metadataColumn("_metadata")
+    here = (place["file_path"] == dropped["file"]) & (place["row_index"] == dropped["row"])
+    return docs.join(dropped.select("file", "row"), here, "left_anti")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, **settings: str) -> Iterator[None]:
     """Set session options, written with ``__`` for each dot, and put the earlier values back."""
