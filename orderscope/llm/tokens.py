@@ -4,45 +4,79 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-#: A byte-level tokenizer always starts a new token at a space followed by something visible.
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+#: A byte-level tokenizer always starts a new token at a space followed by something visible,
 WORD_START = re.compile(r"(?= \S)")
+#: where letters end, and at a letter after a single line end.
+PART_START = re.compile(rf"(?<={LETTER})(?=\W)|(?<=\S\n)(?={LETTER})")
+LETTERS = re.compile(rf" ?{LETTER}+")
 LONG_WORD = 64
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+
+
+def _visible_bytes() -> dict[int, str]:
+    """The character that stands for each byte: itself if printable, else the next one from U+0100."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + n) for n, byte in enumerate(others)}
+
+
+VISIBLE_BYTES = _visible_bytes()
 
 
 class TextEncoder:
     """Encodes texts to ids exactly as ``Tokenizer.encode`` does without special tokens.
 
-    Most words of a corpus come back again and again, so the ids of up to a million short
-    words are kept and only new words go to the tokenizer. Strings that look like special
-    tokens are encoded as ordinary text, so no document can forge a boundary.
+    Most words of a corpus come back again and again, so the ids of short words are kept
+    and only new words go to the tokenizer: plain letters straight to its model, anything
+    else through all its steps. Strings that look like special tokens are encoded as
+    ordinary text, so no document can forge a boundary.
     """
 
     def __init__(self, path: str) -> None:
         # Spark already runs a task on every core; more threads would only contend for them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        splitter = self.tokenizer.pre_tokenizer
+        if not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or self.tokenizer.normalizer:
+            raise ValueError(f"{path} is not a plain byte-level tokenizer")
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one text as unsigned 32-bit numbers; NULL counts as empty."""
-        words = WORD_START.split(text or "")
-        new = {word for word in words if word not in self.known}
-        ids = {}
-        if new:
-            found = self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
-            ids = {word: np.array(one.ids, dtype="<u4").tobytes() for word, one in zip(new, found, strict=True)}
-        joined = b"".join([ids[word] if word in ids else self.known[word] for word in words])
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self.known.update((word, value) for word, value in ids.items() if len(word) <= LONG_WORD)
-        return np.frombuffer(joined, dtype="<u4")
+        known, found = self.known, []
+        for word in WORD_START.split(text or ""):
+            found.append(known.get(word) or self._remembered(word, self._word))
+        if len(known) > CACHED_WORDS:  # words in use come back from the older half
+            self.older, self.known = known, {}
+        return np.frombuffer(b"".join(found), dtype="<u4")
+
+    def _remembered(self, word: str, encode) -> bytes:
+        ids = self.known.get(word) or self.older.get(word) or encode(word)
+        if len(word) <= LONG_WORD:
+            self.known[word] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        parts = PART_START.split(word)
+        return b"".join([self._remembered(part, self._part) for part in parts]) if len(parts) > 1 else self._part(word)
+
+    def _part(self, part: str) -> bytes:
+        if LETTERS.fullmatch(part):
+            ids = [token.id for token in self.model.tokenize(part.encode().decode("latin-1").translate(VISIBLE_BYTES))]
+        else:
+            ids = self.tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
