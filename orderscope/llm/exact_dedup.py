@@ -75,7 +75,12 @@ def _remember(arrived: DataFrame, state: str) -> None:
     """Add descriptions of documents to the streaming state kept under ``state``."""
     spark = arrived.sparkSession
     arrived.write.mode("append").parquet(f"{state}/arrived")
-    with session_settings(spark, spark__sql__streaming__stateStore__providerClass=ROCKSDB):
+    # Without preallocated logs a partition with little state takes kilobytes, not megabytes.
+    with session_settings(
+        spark,
+        spark__sql__streaming__stateStore__providerClass=ROCKSDB,
+        spark__sql__streaming__stateStore__rocksdb__allowFAllocate="false",
+    ):
         arrivals = spark.readStream.schema(arrived.schema).parquet(f"{state}/arrived")
         arrivals.groupBy("digest").agg(*_summary()).writeStream.format("noop").outputMode("update").option(
             "checkpointLocation", f"{state}/checkpoint"
