@@ -24,10 +24,11 @@ from orderscope.plans import (
     sketches,
     trends,
 )
-from orderscope.session import scratch_path
+from orderscope.session import output_path, scratch_path
 from orderscope.sources import feed as feed_source
 from orderscope.sources import tables
 from orderscope.sources.sinks import read_table, replace_table
+from orderscope.streaming import feed as feed_stream
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,18 +78,44 @@ def dedup_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_order_lines_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    path = scratch_path(spark, "order_lines_by_month")
+    path = output_path(spark, "order_lines_by_month", folder)
     lines = _lines(spark, folder)
     maintenance.write_partitioned_by_month(lines, path)
     return maintenance.read_partitioned_by_month(path, spark)
 
 
 def dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dashboard_tables(_lines(spark, folder), scratch_path(spark, "dashboard"))
+    return reports.dashboard_tables(_lines(spark, folder), output_path(spark, "dashboard", folder))
 
 
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.analysis_report(_lines(spark, folder), scratch_path(spark, "analysis_report"))
+    return reports.analysis_report(_lines(spark, folder), output_path(spark, "analysis_report", folder))
+
+
+# Streaming: each job ingests the export files in the feed table's folder into a new table.
+
+
+def _ingested(spark: SparkSession, folder: str) -> str:
+    output = scratch_path(spark, "feed_lines")
+    landing = tables.table_path(folder, "order_feed")
+    feed_stream.run_feed_ingest(spark, landing, output, scratch_path(spark, "feed_progress"))
+    return output
+
+
+def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.ingested_lines(spark, _ingested(spark, folder))
+
+
+def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.monthly_revenue(spark, _ingested(spark, folder))
+
+
+def streaming_region_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.region_kpis(spark, _ingested(spark, folder))
+
+
+def streaming_late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.late_lines(spark, _ingested(spark, folder))
 
 
 # Data quality

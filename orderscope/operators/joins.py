@@ -7,39 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast to every task; above it the join shuffles and
-# adaptive execution splits skewed partitions.
-BROADCAST_ROW_LIMIT = 1_000_000
+from orderscope.session import scratch_path
 
 
-def join_lookup(
-    large: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str] | str | Column,
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    large_key: str | None = None,
-) -> DataFrame:
+def join_lookup(large: DataFrame, lookup: DataFrame, on: Sequence[str] | str | Column, how: str = "inner") -> DataFrame:
     """Join ``large`` with an aggregated ``lookup``.
 
-    The lookup is checkpointed (so it is computed once) and counted; it is
-    broadcast only when it has at most ``max_rows`` rows, which keeps the large
-    side where it is, however skewed its keys. Above the limit the join is a
-    regular shuffle join.
-
-    ``large_key`` names the column of ``large`` that an equality ``on`` uses.
-    In a shuffle left or anti join, rows of ``large`` with a NULL key would
-    all hash to one task although they cannot match; with the key named they
-    bypass the join and are added back with NULL lookup columns.
+    The lookup is written to the shared folder first, so it is computed once and Spark knows
+    its size in bytes: it broadcasts a small one and otherwise shuffles both sides, where
+    adaptive execution splits a key (or NULL) that holds many rows of ``large``.
     """
-    lookup = lookup.checkpoint(eager=True)
-    if lookup.count() <= max_rows:
-        return large.join(F.broadcast(lookup), on, how)
-    if large_key is None or how not in ("left", "left_outer", "left_anti"):
-        return large.join(lookup, on, how)
-    keyed = large.where(F.col(large_key).isNotNull()).join(lookup, on, how)
-    unkeyed = large.where(F.col(large_key).isNull())
-    return keyed.unionByName(unkeyed, allowMissingColumns=True)
+    path = scratch_path(large.sparkSession, "lookup")
+    lookup.write.parquet(path)
+    return large.join(large.sparkSession.read.schema(lookup.schema).parquet(path), on, how)
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -61,7 +41,7 @@ def ids_present(big_ids: DataFrame, wanted: DataFrame, column: str) -> DataFrame
 
     The wanted ids (a feed or a change log, much smaller than the table) go
     through :func:`join_lookup`, so the large id column is only scanned when
-    they fit the broadcast limit; the result is no larger than ``wanted``.
+    they are few; the result is no larger than ``wanted``.
     """
     keys = wanted.select(F.col(column).alias("_wanted")).where(F.col("_wanted").isNotNull()).distinct()
     hits = join_lookup(big_ids.select(column), keys, F.col(column) == F.col("_wanted"), "left_semi")

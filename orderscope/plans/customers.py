@@ -329,12 +329,13 @@ def repeat_purchase_rate(lines: DataFrame) -> DataFrame:
     """Share of customers with two or more orders, per segment and overall."""
     known = lines.where(F.col("customer_id").isNotNull())
 
+    figures = [
+        F.count_if(F.col("_orders") >= 1).alias("customers"),
+        F.count_if(F.col("_orders") >= 2).alias("repeat_customers"),
+    ]
+
     def rate(counts: DataFrame, scope: str) -> DataFrame:
-        seg = F.col("segment") if scope == "segment" else F.lit(None).cast("string")
-        return counts.groupBy(seg.alias("segment")).agg(
-            F.count_if(F.col("_orders") >= 1).alias("customers"),
-            F.count_if(F.col("_orders") >= 2).alias("repeat_customers"),
-        ).select(
+        return counts.select(
             F.lit(scope).alias("segment_scope"),
             "segment",
             "customers",
@@ -344,7 +345,8 @@ def repeat_purchase_rate(lines: DataFrame) -> DataFrame:
 
     by_segment = known.groupBy("segment", "customer_id").agg(F.count_distinct("order_id").alias("_orders"))
     overall = known.groupBy("customer_id").agg(F.count_distinct("order_id").alias("_orders"))
-    return rate(by_segment, "segment").unionByName(rate(overall, "all"))
+    total = overall.agg(*figures).withColumn("segment", F.lit(None).cast("string"))
+    return rate(by_segment.groupBy("segment").agg(*figures), "segment").unionByName(rate(total, "all"))
 
 
 REPEAT_PURCHASE_RATE_SQL = f"""
@@ -467,17 +469,16 @@ def customer_segment_migration(lines: DataFrame) -> DataFrame:
     (from year, to year, from segment, to segment) transition between a
     customer's consecutive active years, with the customers making it, their
     share of the from-segment's customers, and their revenue in both years.
-    Rows with equal segments are the customers who stayed.
+    Rows with equal segments are the customers who stayed. Lines without a segment count
+    towards revenue and activity; a year with only such lines has the segment NULL.
     """
-    seg = F.lower(F.trim(F.col("segment")))
-    known = lines.where(
-        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & (seg != "")
-    )
+    seg = F.nullif(F.lower(F.trim(F.col("segment"))), F.lit(""))
+    known = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     per_segment = known.groupBy("customer_id", F.year("order_date").alias("_year"), seg.alias("_seg")).agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("sales").alias("_rev")
     )
     per_year = per_segment.groupBy("customer_id", "_year").agg(
-        F.min_by("_seg", F.struct(-F.col("_lines"), F.col("_seg"))).alias("_seg"),
+        F.min_by("_seg", F.struct(F.col("_seg").isNull(), -F.col("_lines"), F.col("_seg"))).alias("_seg"),
         F.sum("_rev").alias("_rev"),
     )
     w = Window.partitionBy("customer_id").orderBy("_year")
@@ -512,10 +513,10 @@ def _title(expr: str) -> str:
 
 
 CUSTOMER_SEGMENT_MIGRATION_SQL = f"""
-WITH k AS (SELECT customer_id, year(order_date) AS y, lower(trim(segment)) AS s, sales FROM order_lines
-           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND lower(trim(segment)) <> ''),
+WITH k AS (SELECT customer_id, year(order_date) AS y, nullif(lower(trim(segment)), '') AS s, sales FROM order_lines
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
 cys AS (SELECT customer_id, y, s, count(*) AS n, sum(sales) AS rev FROM k GROUP BY 1, 2, 3),
-r AS (SELECT *, row_number() OVER (PARTITION BY customer_id, y ORDER BY n DESC, s) AS rn FROM cys),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id, y ORDER BY s IS NULL, n DESC, s) AS rn FROM cys),
 cy AS (SELECT customer_id, y, max(CASE WHEN rn = 1 THEN s END) AS s, sum(rev) AS rev FROM r GROUP BY 1, 2),
 t AS (SELECT lag(y) OVER w AS fy, y AS ty, lag(s) OVER w AS fs, s AS ts, lag(rev) OVER w AS rb, rev AS ra
       FROM cy WINDOW w AS (PARTITION BY customer_id ORDER BY y)),

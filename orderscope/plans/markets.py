@@ -90,11 +90,12 @@ FROM p GROUP BY segment
 
 
 def _rollup(lines: DataFrame, outer: str, inner: str, inner_level: str, outer_level: str) -> DataFrame:
-    grouped = lines.rollup(outer, inner).agg(
-        F.sum("sales").alias("_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.grouping_id().alias("_gid"),
-    )
+    figures = [F.sum("sales").alias("_revenue"), F.count_distinct("order_id").alias("total_orders")]
+    grouped = lines.rollup(outer, inner).agg(*figures, F.grouping_id().alias("_gid")).where(F.col("_gid") < 3)
+    # The grand total comes from a global aggregate, which has its row on an empty table too.
+    none = [F.lit(None).cast(lines.schema[name].dataType).alias(name) for name in (outer, inner)]
+    total = lines.agg(*figures).select(*none, "_revenue", "total_orders", F.lit(3).alias("_gid"))
+    grouped = grouped.unionByName(total)
     level = (
         F.when(F.col("_gid") == 0, F.lit(inner_level))
         .when(F.col("_gid") == 1, F.lit(outer_level))

@@ -10,7 +10,7 @@ and uses the distributed ranking operator instead of a one-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions import growth_percent, money, percent_of
@@ -174,12 +174,12 @@ def product_pareto(lines: DataFrame, a_limit: int = 80, b_limit: int = 95) -> Da
     )
     total = F.col("total__rev")
     running = F.col("running__rev")
-    usable = total != 0
+
+    def share_up_to(limit: int) -> Column:
+        return F.when(total > 0, running * 100 <= total * limit).otherwise(running * 100 >= total * limit)
+
     abc = (
-        F.when(~usable, F.lit(None))
-        .when(running * 100 <= total * a_limit, F.lit("A"))
-        .when(running * 100 <= total * b_limit, F.lit("B"))
-        .otherwise(F.lit("C"))
+        F.when(total == 0, F.lit(None)).when(share_up_to(a_limit), F.lit("A")).when(share_up_to(b_limit), F.lit("B")).otherwise(F.lit("C"))
     )
     return ranked.select(
         "product_id",

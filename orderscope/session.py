@@ -8,6 +8,7 @@ local runs where it is unset.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -36,6 +37,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/orderscope/{name}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of an application's own table ``name`` made from the tables in ``source``.
+
+    It stays the same while the application runs, so running a job again replaces its
+    table, but tables of other applications are never touched.
+    """
+    made_from = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/orderscope/{spark.sparkContext.applicationId}/{made_from}/{name}"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session for tests and single-machine runs.
 

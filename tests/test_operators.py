@@ -86,27 +86,30 @@ def test_round_ratio_is_exact_half_away_from_zero(spark):
         assert value == expected, (num, den)
 
 
-def test_lookup_join_same_rows_above_and_below_the_broadcast_limit(spark):
+def _joined(spark, big, small, on, how, broadcast_bytes):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        return sorted(map(tuple, join_lookup(big, small, on, how).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lookup_join_same_rows_broadcast_or_shuffled(spark):
     big = spark.createDataFrame([(i % 50, i) for i in range(1000)], "k long, v long")
     small = spark.createDataFrame([(k, k * 10) for k in range(0, 60, 3)], "k long, w long")
     for how in ("inner", "left", "left_anti", "left_semi"):
-        broadcast = sorted(map(tuple, join_lookup(big, small, "k", how).collect()), key=repr)
-        shuffled = sorted(map(tuple, join_lookup(big, small, "k", how, max_rows=0).collect()), key=repr)
-        assert broadcast == shuffled
+        assert _joined(spark, big, small, "k", how, "10m") == _joined(spark, big, small, "k", how, "-1")
 
 
-def test_lookup_join_null_keys_bypass_the_shuffle_with_the_same_rows(spark):
+def test_lookup_join_keeps_rows_with_null_keys(spark):
     # A third of the large side has a NULL key, which can never match.
     rows = [(None if i % 3 == 0 else i % 40, i) for i in range(900)]
     big = spark.createDataFrame(rows, "k long, v long")
-    small = spark.createDataFrame([(k, k * 10) for k in range(0, 60, 4)] + [(None, -1)], "k long, w long")
-    small = small.withColumnRenamed("k", "lk")
-    on = big["k"] == small["lk"]
+    small = spark.createDataFrame([(k, k * 10) for k in range(0, 60, 4)] + [(None, -1)], "lk long, w long")
+    on = F.col("k") == F.col("lk")
     for how in ("left", "left_anti", "inner", "left_semi"):
-        broadcast = sorted(map(tuple, join_lookup(big, small, on, how).collect()), key=repr)
-        plain = sorted(map(tuple, join_lookup(big, small, on, how, max_rows=0).collect()), key=repr)
-        split = sorted(map(tuple, join_lookup(big, small, on, how, max_rows=0, large_key="k").collect()), key=repr)
-        assert broadcast == plain == split, how
-    kept = join_lookup(big, small, on, "left", max_rows=0, large_key="k")
+        assert _joined(spark, big, small, on, how, "10m") == _joined(spark, big, small, on, how, "-1"), how
+    kept = join_lookup(big, small, on, "left")
     assert kept.columns == ["k", "v", "lk", "w"]
     assert kept.where("k IS NULL").count() == 300
