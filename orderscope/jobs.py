@@ -97,7 +97,8 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, folder: str) -> str:
     output = scratch_path(spark, "feed_lines")
-    landing = tables.table_path(folder, "order_feed")
+    # A pattern may match a single file or a folder of files; a plain path must be a folder.
+    landing = tables.table_path(folder, "order_feed") + "*"
     feed_stream.run_feed_ingest(spark, landing, output, scratch_path(spark, "feed_progress"))
     return output
 
