@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +20,7 @@ WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WORDS_IN_LINES = re.compile(f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n")
 LONG_WORD = 64
 CACHED_WORDS = 1_000_000
+CACHED_PAIRS = 1_000_000
 ATOM = -1
 
 
@@ -74,6 +76,7 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.words = WORDS if "\n" in self.ids else WORDS_IN_LINES
         self.known: dict[str, bytes] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one text; NULL counts as empty."""
@@ -83,7 +86,7 @@ class PieceEncoder:
         for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
             ids = known.get(word)
             if ids is None:
-                ids = np.array(self._word(word), dtype=np.int32).tobytes()
+                ids = array("i", self._word(word)).tobytes()
                 if len(word) <= LONG_WORD:
                     if len(known) >= CACHED_WORDS:
                         known.clear()
@@ -94,28 +97,39 @@ class PieceEncoder:
     def _word(self, word: str) -> list[int]:
         letters = word.lstrip(SPACE)
         spaces = len(word) - len(letters)
-        tokens = self._merged(SPACE * min(spaces, 1) + letters) if letters else []
-        if not letters or (spaces and tokens[0] == SPACE):
-            tokens = tokens[1:]
-        else:
-            spaces = max(0, spaces - 1)
-        ids = self._run(spaces)
+        if not letters:
+            return self._run(spaces)
+        tokens = self._merged(word[max(0, spaces - 1) :])
+        ids = []
+        if spaces > 1:  # the last space belongs to the run unless a letter took it
+            alone = tokens[0] == SPACE
+            ids = self._run(spaces if alone else spaces - 1)
+            tokens = tokens[alone:]
         for token in tokens:
-            if token in self.ids:
-                ids.append(self.ids[token])
+            known = self.ids.get(token)
+            if known is None:
+                ids.extend([self.bytes[byte] for byte in token.encode()])
             else:
-                ids.extend(self.bytes[byte] for byte in token.encode())
+                ids.append(known)
         return ids
 
     def _merged(self, word: str) -> list[str]:
         last = list(word)
-        reached = [False] * len(word)
+        settled, apart = -1, self.apart
         for end, token in self.automaton.iter(word):  # longest first at each end
-            if reached[end]:
+            if end == settled:
                 continue
             before = end - len(token)
-            if before < 0 or self._stay_apart(last[before], token):
-                last[end], reached[end] = token, True
+            if before >= 0:
+                pair = last[before], token
+                fits = apart.get(pair)
+                if fits is None:
+                    if len(apart) >= CACHED_PAIRS:
+                        apart.clear()
+                    fits = apart[pair] = self._stay_apart(*pair)
+                if not fits:
+                    continue
+            last[end], settled = token, end
         tokens, end = [], len(word) - 1
         while end >= 0:
             tokens.append(last[end])
