@@ -68,9 +68,9 @@ def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    clean, quarantined = quality.split_bad_lines(_lines(spark, folder))
-    replace_table(clean, scratch_path(spark, "clean_order_lines"))
-    return _stored(spark, quarantined, "quarantined_order_lines")
+    path = scratch_path(spark, "checked_order_lines")
+    quality.write_checked_lines(_lines(spark, folder), path)
+    return quality.quarantined_lines(spark, path)
 
 
 def dedup_order_lines(spark: SparkSession, folder: str) -> DataFrame:

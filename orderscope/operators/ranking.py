@@ -80,6 +80,8 @@ def positioned(
 
     out = sorted_parts
     if running:
+        # One range to a task; by hash, several could meet in one.
+        out = out.repartitionById(parts, F.col(_PART))
         within = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )

@@ -24,9 +24,7 @@ def kth_smallest_units(
 ) -> int | None:
     """The k-th smallest (1-based) non-NULL value of ``column`` in units of
     10**-scale, as an integer; None when there are fewer than k values."""
-    units = df.select((F.col(column) * F.lit(10**scale)).cast("decimal(38,0)").alias(_UNITS)).where(
-        F.col(_UNITS).isNotNull()
-    )
+    units = _in_units(df.where(F.col(column).isNotNull()), column, scale)
     bounds = units.agg(F.min(_UNITS).alias("lo"), F.max(_UNITS).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds is None or bounds["n"] < k or k < 1:
         return None
@@ -37,12 +35,8 @@ def kth_smallest_units(
         bucket = F.call_function(
             "div", F.col(_UNITS) - F.lit(lo).cast("decimal(38,0)"), F.lit(width).cast("decimal(38,0)")
         )
-        counts = (
-            units.where((F.col(_UNITS) >= lo) & (F.col(_UNITS) <= hi))
-            .groupBy(bucket.alias("b"))
-            .count()
-            .collect()
-        )
+        current = _in_units(in_range(df, column, lo, hi, scale), column, scale)
+        counts = current.groupBy(bucket.alias("b")).count().collect()
         seen = 0
         for row in sorted(counts, key=lambda r: r["b"]):
             if seen + row["count"] >= remaining:
@@ -55,6 +49,18 @@ def kth_smallest_units(
     return lo
 
 
+def in_range(df: DataFrame, column: str, lo: int, hi: int, scale: int) -> DataFrame:
+    """Rows whose ``column`` lies from ``lo`` to ``hi`` units of 10**-scale.
+
+    The filter is on the column itself, so the Parquet reader can skip row groups by it.
+    """
+    return df.where(F.col(column).between(Decimal(lo).scaleb(-scale), Decimal(hi).scaleb(-scale)))
+
+
+def _in_units(df: DataFrame, column: str, scale: int) -> DataFrame:
+    return df.select((F.col(column) * F.lit(10**scale)).cast("decimal(38,0)").alias(_UNITS))
+
+
 def kth_smallest(df: DataFrame, column: str, k: int, scale: int = 4) -> Decimal | None:
     """The k-th smallest non-NULL value of a decimal column with ``scale`` places."""
     units = kth_smallest_units(df, column, k, scale)

@@ -220,19 +220,17 @@ def with_order_period(lines: DataFrame) -> DataFrame:
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def write_partitioned_by_month(lines: DataFrame, path: str, num_partitions: int | None = None) -> None:
+def write_partitioned_by_month(lines: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with the lines, partitioned by order year
     and month.
 
-    The rows are range-partitioned on (year, month, row_id) first, so each
-    task writes one or two month folders and a busy month is split across
-    many tasks instead of landing in one.
+    The rows are brought together by month first, so each month gets few
+    files. Spark sizes the tasks from the data it has shuffled: it splits a
+    busy month over many tasks and merges quiet ones.
     """
-    spark = lines.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         with_order_period(lines)
-        .repartitionByRange(parts, "order_year", "order_month", "row_id")
+        .hint("rebalance", "order_year", "order_month")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy("order_year", "order_month")

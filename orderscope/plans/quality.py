@@ -9,13 +9,14 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from orderscope.functions import mean_of, money, shipping_days
 from orderscope.functions.sqltext import sql_money, sql_ratio
 from orderscope.operators.joins import attach_scalars, ids_present, join_lookup
-from orderscope.sources.schema import DIMENSION_COLUMNS, ORDER_LINE_COLUMNS
+from orderscope.sources.schema import DIMENSION_COLUMNS, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
 
 _AUDITED = [
     ("missing_order_ids", "order_id"),
@@ -335,14 +336,29 @@ def with_failure_reasons(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reasons", reasons)
 
 
-def split_bad_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines unchanged, failing lines with their reasons); together they
-    hold every input row once."""
-    tagged = with_failure_reasons(lines)
-    failing = F.size("reasons") > 0
-    clean = tagged.where(~failing).drop("reasons")
-    quarantined = tagged.where(failing)
-    return clean, quarantined
+def write_checked_lines(lines: DataFrame, path: str) -> None:
+    """Write every line once, clean and failing lines in folders of their own.
+
+    One pass over the lines writes both; :func:`clean_lines` and
+    :func:`quarantined_lines` read only their own folder.
+    """
+    checked = with_failure_reasons(lines).withColumn("quarantined", F.size("reasons") > 0)
+    checked.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+
+
+def _checked_lines(spark: SparkSession, path: str) -> DataFrame:
+    columns = [*ORDER_LINE_SCHEMA.fields, StructField("reasons", ArrayType(StringType()))]
+    return spark.read.schema(StructType([*columns, StructField("quarantined", BooleanType())])).parquet(path)
+
+
+def clean_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that passed every rule, unchanged."""
+    return _checked_lines(spark, path).where("NOT quarantined").select(*ORDER_LINE_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The failing lines with the rules each one breaks."""
+    return _checked_lines(spark, path).where("quarantined").select(*ORDER_LINE_COLUMNS, "reasons")
 
 
 QUARANTINE_BAD_LINES_SQL = f"""

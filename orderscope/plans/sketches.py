@@ -1,6 +1,6 @@
 """Exact and approximate order statistics and distinct counts.
 
-The approximate answers use Spark's mergeable sketches (HyperLogLog++ for
+The approximate answers use Spark's mergeable sketches (HyperLogLog for
 distinct counts, the Greenwald-Khanna summary behind ``percentile_approx``
 for quantiles), so every task summarises its own rows and only small sketches
 cross the shuffle, whatever the skew. The exact median uses the histogram
@@ -17,9 +17,9 @@ from orderscope.operators.joins import attach_scalars
 from orderscope.operators.selection import kth_smallest
 from orderscope.sources.schema import SALES_TYPE
 
-# Relative standard deviation of the distinct-count sketch: far inside a 5%
-# error bound.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketch's size. Its relative standard
+# error is below 1%, far inside a 5% error bound.
+DISTINCT_LOG_SIZE = 14
 # Rank error of the quantile sketch is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -42,14 +42,14 @@ SELECT count(sales) AS line_count, quantile_disc(sales, 0.5) AS median_line_sale
 """
 
 
-def approx_distinct_customers_by_month(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_month(lines: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated distinct customers and orders per month of dated lines."""
     return (
         lines.where(F.col("order_date").isNotNull())
         .groupBy(month_start().alias("sales_month"))
         .agg(
-            F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-            F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("order_id", log_size)).alias("approx_orders"),
         )
         .orderBy("sales_month")
     )

@@ -1,8 +1,11 @@
 """Physical plans keep the properties the jobs are built for."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderscope import jobs
+from orderscope.operators.ranking import positioned
+from orderscope.operators.selection import in_range
 from orderscope.plans import products, quality
 from orderscope.sources import tables
 
@@ -60,3 +63,16 @@ def test_filters_reach_the_scan(spark, small):
 def test_outlier_statistics_are_broadcast(spark, small):
     plan = _plan(quality.line_sales_outliers(tables.order_lines(spark, small)))
     assert "BroadcastHashJoin" in plan
+
+
+def test_ranges_of_the_median_search_reach_the_scan(spark, small):
+    lines = tables.order_lines(spark, small)
+    plan = _plan(in_range(lines, "sales", 10_000, 123_456_789, scale=4).select("sales"))
+    seen = plan.split("PushedFilters:")[1]
+    assert "GreaterThanOrEqual(sales,1.0000)" in seen and "LessThanOrEqual(sales,12345.6789)" in seen
+
+
+def test_running_sums_keep_one_range_to_a_task(spark, small):
+    sales = tables.order_lines(spark, small).groupBy("product_id").agg(F.sum("sales").alias("total"))
+    plan = _plan(positioned(sales, [F.desc("total"), F.asc("product_id")], running=["total"], num_partitions=7))
+    assert "REPARTITION_BY_NUM" in plan

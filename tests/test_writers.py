@@ -45,8 +45,11 @@ def test_quarantine_split_covers_every_row(spark, odd):
     from orderscope.plans import quality
 
     lines = tables.order_lines(spark, odd)
-    clean, bad = quality.split_bad_lines(lines)
-    assert clean.count() + bad.count() == lines.count()
+    path = scratch_path(spark, "checked-test")
+    quality.write_checked_lines(lines, path)
+    clean, bad = quality.clean_lines(spark, path), quality.quarantined_lines(spark, path)
+    together = clean.unionByName(bad.drop("reasons"))
+    assert together.exceptAll(lines).isEmpty() and lines.exceptAll(together).isEmpty()
     assert bad.where(F.size("reasons") == 0).count() == 0
 
 
@@ -67,3 +70,10 @@ def test_dashboard_tables_sum_written_revenue(spark, small):
     lines = tables.order_lines(spark, small)
     (kpi,) = reports.DASHBOARD_PANELS[0][1](lines).collect()
     assert out["executive_kpis"] == (1, kpi["total_revenue"])
+
+
+def test_order_lines_are_read_by_table_name(spark, small):
+    lines = tables.order_lines(spark, small)
+    lines.withColumn("loaded_by", F.lit("x")).createOrReplaceTempView("stored_order_lines")
+    named = tables.scan_order_lines(spark, "stored_order_lines")
+    assert named.schema == lines.schema and named.exceptAll(lines).isEmpty() and named.count() == lines.count()
