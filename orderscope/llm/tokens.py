@@ -49,6 +49,8 @@ class TextEncoder:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        # It only sees words that aren't kept here, so its own cache would cost more than it saves.
+        self.model._resize_cache(0)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
