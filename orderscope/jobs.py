@@ -374,6 +374,10 @@ def customer_tenure_value(spark: SparkSession, folder: str) -> DataFrame:
 def customer_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_segment_migration(_lines(spark, folder))
 
+
+def customer_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_revenue_bridge(_lines(spark, folder))
+
 # Shipping and orders
 
 

@@ -526,3 +526,77 @@ SELECT fy AS from_year, ty AS to_year, {_title("fs")} AS from_segment, {_title("
        {sql_money("rb")} AS revenue_before, {sql_money("ra")} AS revenue_after
 FROM g
 """
+
+
+def customer_revenue_bridge(lines: DataFrame) -> DataFrame:
+    """Each year's revenue change, split into customers gained, lost, growing and shrinking.
+
+    One row per calendar year after the first, years without lines included. A customer is
+    active in a year with at least one line; NULL sales count as 0. Lines without a customer
+    or order date are left out. ``retained_percent`` is the share of the previous year's
+    revenue that its customers brought again; NULL if that revenue is 0.
+    """
+    known = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    yearly = known.groupBy("customer_id", F.year("order_date").alias("_year")).agg(
+        F.coalesce(F.sum("sales"), _zero()).alias("_rev")
+    )
+    # A customer's year counts twice: as itself, and as the year before the next one.
+    pairs = (
+        yearly.select("customer_id", "_year", "_rev", F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
+        .groupBy("customer_id", (F.col("_year") + F.col("_later")).alias("_year"))
+        .agg(
+            F.max(F.when(F.col("_later") == 0, F.col("_rev"))).alias("_now"),
+            F.max(F.when(F.col("_later") == 1, F.col("_rev"))).alias("_before"),
+        )
+    )
+    gained, lost = F.col("_before").isNull(), F.col("_now").isNull()
+    change = F.col("_now") - F.col("_before")
+    parts = {
+        "_opening": F.sum("_before"),
+        "_gained": F.sum(F.when(gained, F.col("_now"))),
+        "_growth": F.sum(F.when(change > 0, change)),
+        "_decline": F.sum(F.when(change < 0, change)),
+        "_lost": F.sum(F.when(lost, -F.col("_before"))),
+        "_closing": F.sum("_now"),
+        "_n_gained": F.count_if(gained),
+        "_n_lost": F.count_if(lost),
+    }
+    by_year = pairs.groupBy("_year").agg(*[total.alias(name) for name, total in parts.items()])
+    # One row per year from here on. The last row is the year after the last one with lines.
+    order = Window.orderBy("_year")
+    spans = by_year.withColumn("_next", F.lead("_year").over(order)).withColumn("_place", F.row_number().over(order))
+    years = spans.where("_next IS NOT NULL").withColumn("order_year", F.explode(F.expr("sequence(_year, _next - 1)")))
+    filled = years.where("_place > 1 OR order_year > _year").select(
+        "order_year", *[F.coalesce(F.when(F.col("order_year") == F.col("_year"), F.col(p)), F.lit(0)).alias(p) for p in parts]
+    )
+    return filled.select(
+        "order_year",
+        money("_opening").alias("opening_revenue"),
+        money("_gained").alias("gained_revenue"),
+        money("_growth").alias("growth_revenue"),
+        money("_decline").alias("decline_revenue"),
+        money("_lost").alias("lost_revenue"),
+        money("_closing").alias("closing_revenue"),
+        F.col("_n_gained").alias("gained_customers"),
+        F.col("_n_lost").alias("lost_customers"),
+        percent_of(F.col("_closing") - F.col("_gained"), F.col("_opening")).alias("retained_percent"),
+    ).orderBy("order_year")
+
+
+CUSTOMER_REVENUE_BRIDGE_SQL = f"""
+WITH cy AS (SELECT customer_id, year(order_date) AS y, coalesce(sum(sales), 0) AS rev FROM order_lines
+            WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+years AS (SELECT unnest(range(min(y) + 1, max(y) + 1)) AS y FROM cy),
+p AS (SELECT coalesce(a.y, b.y + 1) AS y, a.rev AS cur, b.rev AS prev
+      FROM cy a FULL JOIN cy b ON a.customer_id = b.customer_id AND a.y = b.y + 1),
+g AS (SELECT y, coalesce(sum(prev), 0) AS o, coalesce(sum(cur), 0) AS c,
+             coalesce(sum(cur) FILTER (prev IS NULL), 0) AS gained, coalesce(-sum(prev) FILTER (cur IS NULL), 0) AS lost,
+             coalesce(sum(cur - prev) FILTER (cur > prev), 0) AS up, coalesce(sum(cur - prev) FILTER (cur < prev), 0) AS down,
+             count(*) FILTER (prev IS NULL AND cur IS NOT NULL) AS n_gained, count(*) FILTER (cur IS NULL AND prev IS NOT NULL) AS n_lost
+      FROM years LEFT JOIN p USING (y) GROUP BY y)
+SELECT CAST(y AS INT) AS order_year, {sql_money("o")} AS opening_revenue, {sql_money("gained")} AS gained_revenue,
+       {sql_money("up")} AS growth_revenue, {sql_money("down")} AS decline_revenue, {sql_money("lost")} AS lost_revenue,
+       {sql_money("c")} AS closing_revenue, n_gained AS gained_customers, n_lost AS lost_customers,
+       {sql_ratio("c - gained", "o", 100)} AS retained_percent
+FROM g
+"""

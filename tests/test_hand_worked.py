@@ -72,3 +72,24 @@ def test_running_a_storing_job_again_replaces_its_table(spark, small):
     assert again.count() == rows
     assert not files & set(again.inputFiles())
     assert {f.rsplit("/order_year", 1)[0] for f in files} == {f.rsplit("/order_year", 1)[0] for f in again.inputFiles()}
+
+
+def test_revenue_bridge_adds_up_over_a_year_without_lines(spark):
+    def line(customer, year, sales):
+        return {"customer_id": customer, "order_date": dt.date(year, 5, 1), "sales": None if sales is None else Decimal(sales)}
+
+    lines = _lines(
+        spark,
+        *[line("A", 2019, 100), line("B", 2019, 50), line("C", 2019, 30), line("D", 2019, 20)],
+        *[line("A", 2020, 130), line("B", 2020, 40), line("C", 2020, None), line("E", 2020, 5)],
+        line("A", 2023, 7),
+    )
+    found = [tuple(map(int, [v or 0 for v in r])) for r in customers.customer_revenue_bridge(lines).collect()]
+    # Year; opening, gained, growth, decline, lost, closing; customers gained and lost; percent retained.
+    assert found == [
+        (2020, 200, 5, 30, -40, -20, 175, 1, 1, 85),
+        (2021, 175, 0, 0, 0, -175, 0, 0, 4, 0),
+        (2022, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        (2023, 0, 7, 0, 0, 0, 7, 1, 0, 0),
+    ]
+    assert customers.customer_revenue_bridge(_lines(spark)).count() == 0
