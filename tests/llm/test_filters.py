@@ -89,6 +89,30 @@ def test_other_forms_are_learned_from_the_fixed_ones(spark):
     assert personal_data.fitted_spans(odd_docs(spark)) is None
 
 
+def test_numbers_next_to_each_other_are_told_apart(spark):
+    chance = random.Random(5)
+
+    def card():  # invented numbers with a right check digit
+        digits = f"4{chance.randrange(10**14):014}"
+        return next(f"{digits}{n}" for n in range(10) if _checked(2, f"{digits}{n}"))
+
+    def made(n):
+        phone = f"+1 ({chance.randint(200, 999)}) 555-{chance.randint(1000, 9999)}"
+        return n, f"words {card()} then {phone} and 10.{n % 256}.{chance.randrange(256)}.7 more"
+
+    model = personal_data.fitted_spans(odd_docs(spark, [made(n) for n in range(600)]))
+    cases = {  # invented, too
+        "x 7536784127813050 4845168114407329 y": [("card", "7536784127813050"), ("card", "4845168114407329")],
+        "x 4111 1111 1111 1111 4012 8888 8888 1881 y": [("card", "4111 1111 1111 1111"), ("card", "4012 8888 8888 1881")],
+        "x +1 (826) 555-4081 190.137.223.204 y": [("phone", "+1 (826) 555-4081"), ("ip", "190.137.223.204")],
+        "x 1 2 3 4 5 6 7 8 9 10 11 12 13 y": [],
+    }
+    texts = list(cases)
+    found = personal_data.personal_spans(odd_docs(spark, list(enumerate(texts))), model).collect()
+    spans = {texts[row["doc_id"]]: [(one["kind"], texts[row["doc_id"]][one["start"] : one["end"]]) for one in row["spans"]] for row in found}
+    assert spans == cases
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = dt.date.fromisoformat
     changes = [  # made-up list changes
