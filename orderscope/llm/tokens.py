@@ -36,8 +36,8 @@ class TextEncoder:
 
     Most words of a corpus come back again and again, so the ids of short words are kept
     and only new words go to the tokenizer: plain letters straight to its model, anything
-    else through all its steps. Strings that look like special tokens are encoded as
-    ordinary text, so no document can forge a boundary.
+    else through all its steps. The tokenizer's added tokens, such as ``<|endoftext|>``, get
+    their own ids wherever a text spells them out, so those ids don't mark document ends.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,7 +47,12 @@ class TextEncoder:
         splitter = self.tokenizer.pre_tokenizer
         if not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or self.tokenizer.normalizer:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        self.tokenizer.encode_special_tokens = True
+        tokens = self.tokenizer.get_added_tokens_decoder()
+        if any(token.single_word or token.lstrip or token.rstrip for token in tokens.values()):
+            raise ValueError(f"{path} has added tokens that depend on the text around them")
+        self.added = {token.content: struct.pack("<I", number) for number, token in tokens.items()}
+        # The longest one counts where several start; without any, nothing matches.
+        self.added_token = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
         self.model = self.tokenizer.model
         # It only sees words that aren't kept here, so its own cache would cost more than it saves.
         self.model._resize_cache(0)
@@ -57,8 +62,12 @@ class TextEncoder:
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one text as unsigned 32-bit numbers; NULL counts as empty."""
         known, found = self.known, []
-        for word in WORD_START.split(text or ""):
-            found.append(known.get(word) or self._remembered(word, self._word))
+        for n, piece in enumerate(self.added_token.split(text or "")):
+            if n % 2:
+                found.append(self.added[piece])
+                continue
+            for word in WORD_START.split(piece):
+                found.append(known.get(word) or self._remembered(word, self._word))
         if len(known) > CACHED_WORDS:  # words in use come back from the older half
             self.older, self.known = known, {}
         return np.frombuffer(b"".join(found), dtype="<u4")

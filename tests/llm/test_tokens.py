@@ -19,7 +19,7 @@ from tests.llm.corpus import TEXTS, odd_docs
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-PARTS = ["a", "Bc", "é", "ł", " ", "  ", "\n", "\n\n", "'s", "’", ".", ",", "1", "_", "½", "\t", "\xa0", "日本", "́", "-", "🙂", "▁"]
+PARTS = ["a", "Bc", "é", "ł", " ", "  ", "\n", "\n\n", "'s", "’", ".", ",", "1", "_", "½", "\t", "\xa0", "日本", "́", "-", "🙂", "▁", "<|endoftext|>", "<|"]
 
 
 def _made_texts():
@@ -29,13 +29,11 @@ def _made_texts():
 
 def _ids(text):
     tokenizer = Tokenizer.from_file(BYTE_LEVEL)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_fast_encoding_equals_the_tokenizer():
     tokenizer = Tokenizer.from_file(BYTE_LEVEL)
-    tokenizer.encode_special_tokens = True
     texts = _made_texts()
     for text, one in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
         assert text_encoder(BYTE_LEVEL).encode(text).tolist() == one.ids, text
