@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from orderscope.llm.storage import session_settings, stored
 
 STRIP_ROWS = 512
 FEW_PAIRS = 100_000
+LINKS = "key long, root long, links long"
 #: Room for rounding in the single-precision bound; the final test is in double precision.
 SLACK = 1e-4
 
@@ -28,8 +30,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, tile_numbers: int
     directly) and ``component_id`` (smallest vec_id reachable by links).
 
     Vectors that are NULL, empty, all zero or hold a NULL or non-finite number link with
-    nothing, as do vectors whose length differs from the most common one. Repeated rows
-    link with each other. An empty table gives an empty result.
+    nothing. Vectors of different lengths never link; each length is compared on its own.
+    Repeated rows link with each other. An empty table gives an empty result.
 
     Equal vectors are merged first. The rest are rotated to their principal components and
     packed into tiles of about ``tile_numbers`` numbers; see :func:`compare_tiles`. Tiles
@@ -41,13 +43,13 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, tile_numbers: int
     sound = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     sound &= F.exists("embedding", lambda x: x != 0)
     usable = rows.where(F.coalesce(sound, F.lit(False)))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length = lengths["length"] if lengths else 0
-    merged = usable.where(F.size("embedding") == length).groupBy("embedding")
-    merged = merged.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    merged = usable.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     distinct = stored(merged.withColumn("key", F.monotonically_increasing_id()), "distinct-vectors")
 
-    touched = _links(distinct, length, threshold, tile_numbers)
+    size = F.size("embedding")
+    lengths = [row["length"] for row in distinct.select(size.alias("length")).distinct().collect()]
+    found = [_links(distinct.where(size == length), length, threshold, tile_numbers) for length in lengths]
+    touched = reduce(DataFrame.union, found, distinct.sparkSession.createDataFrame([], LINKS))
     counts = touched.groupBy("key").agg(F.sum("links").alias("links"))
     groups = connected_components(touched.select(F.col("key").alias("a"), F.col("root").alias("b")))
     grouped = distinct.join(counts, "key", "left").join(groups.withColumnRenamed("node", "key"), "key", "left")
@@ -66,10 +68,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, tile_numbers: int
 def _links(distinct: DataFrame, length: int, threshold: float, tile_numbers: int) -> DataFrame:
     """``(key, root, links)`` for each vector linked in each pair of tiles."""
     spark = distinct.sparkSession
-    schema = "key long, root long, links long"
     count = distinct.count()
     if count < 2:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], LINKS)
     units = Normalizer(p=2.0, inputCol="vector", outputCol="unit").transform(
         distinct.select("key", "copies", array_to_vector("embedding").alias("vector"))
     )
@@ -106,7 +107,7 @@ def _links(distinct: DataFrame, length: int, threshold: float, tile_numbers: int
                 yield compare_tiles(pair.keys_a, pair.copies_a, a, pair.keys_b, pair.copies_b, b, threshold)
 
     with session_settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch="1"):
-        return stored(pairs.mapInPandas(compare, schema), "vector-links")
+        return stored(pairs.mapInPandas(compare, LINKS), "vector-links")
 
 
 def compare_tiles(

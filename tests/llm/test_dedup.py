@@ -101,6 +101,13 @@ def test_linked_vectors_match_brute_force(spark):
     assert {row["vec_id"]: (row["n_links"], row["component_id"]) for row in found.collect()} == want
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [1.0, 2.0, 3.0]), (5, [1.0, 2.0, 3.1]), (6, [2.0]), (7, [3.0]), (8, [-1.0])]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    groups = {row["vec_id"]: (row["n_links"], row["component_id"]) for row in found}
+    assert groups == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (1, 6), 7: (1, 6), 8: (0, 8)}
+
+
 def _without_runs(rows, least):
     """Delete every run of ``least`` characters that starts at an earlier place too, by trying all."""
     lines = [(doc, n, line.strip()) for doc, (_, text) in enumerate(rows) for n, line in enumerate((text or "").split("\n")) if line.strip()]
