@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm import embedding_dedup, exact_dedup, line_dedup, packing, piece_codec, simhash_dedup, token_store, toxicity
+from orderscope.llm import (
+    embedding_dedup,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    packing,
+    piece_codec,
+    simhash_dedup,
+    token_store,
+    toxicity,
+)
 from orderscope.llm import personal_data as personal_data_spans
 from orderscope.session import scratch_path
 
@@ -106,3 +116,35 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed("fixed").cast("binary"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """The number of runs per document, the one that repeats most often, and digests of all."""
+
+    def more_often(a: Column, b: Column) -> Column:
+        left, right = a["length"] * b["period"], b["length"] * a["period"]
+        # The runs come by start and period; an explicit order keeps the first of equals in front.
+        earlier = F.struct(a["start"], a["period"]) < F.struct(b["start"], b["period"])
+        return F.when((left > right) | ((left == right) & earlier), -1).when((left == right) & ~earlier, 0).otherwise(1)
+
+    most = F.get(F.array_sort("runs", more_often), F.lit(0))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = language_id.held_out(F.col("doc_id"))
+    model = language_id.fitted_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
