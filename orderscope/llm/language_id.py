@@ -103,9 +103,13 @@ def fitted_languages(examples: DataFrame, clusters: int = 4, max_per_language: i
     frequency = frequency.set_index("bucket").reindex(range(-1, 1 << BUCKET_BITS), fill_value=0).iloc[:, 0].to_numpy()
     rarity = np.log((1 + frequency[0]) / (1 + frequency[1:])).astype(np.float32) + np.float32(0.1)
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").distinct().withColumn("place", F.row_number().over(order))
-    chosen = stored(chosen.where(F.col("place") <= max_per_language).drop("place"), "language-examples")
+    # A language may hold most documents: only ids with a low hash are ranked, about twice as many as needed.
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("texts"))
+    low = usable.select("doc_id", "lang", place.alias("place")).join(sizes, "lang")
+    low = low.where(F.col("place") * F.col("texts") <= 2 * max_per_language + 20).select("doc_id", "lang", "place").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    chosen = stored(low.withColumn("rank", rank).where(F.col("rank") <= max_per_language).select("doc_id", "lang"), "language-examples")
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
