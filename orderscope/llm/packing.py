@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderscope.llm.tokens import text_encoder
 
-PIECE_SCHEMA = (
-    "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+PIECE_SCHEMA = pa.schema(
+    {
+        "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(),
+        "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64(),
+    }
 )
 #: Sequence ids are the task's number times this, plus a count.
 SEQUENCES_PER_TASK = 1 << 36
-ROWS_AT_ONCE = 5_000
+#: Rows are taken from Spark and returned to it in groups that hold about this many ids.
+IDS_AT_ONCE = 1 << 20
+DOCS_AT_ONCE = 200
+#: Ids that may wait in open sequences of a task, as a multiple of the sequence length.
+OPEN_SEQUENCES = 2_048
 
 
 class Piece(NamedTuple):
@@ -36,13 +45,17 @@ class SequencePacker:
 
     ``counts[level]`` is the number of open sequences filled up to ``level``. A piece goes
     where the sum of the squared counts afterwards is smallest, which keeps open sequences
-    spread over many levels, so that a fitting gap is nearly always at hand.
+    spread over many levels, so that a fitting gap is nearly always at hand. Where documents
+    don't fit together, such as many of just over half a sequence, open sequences pile up:
+    once they hold ``open_ids``, the fullest half of them is filled up from each other.
     """
 
-    def __init__(self, capacity: int, first_sequence: int) -> None:
+    def __init__(self, capacity: int, first_sequence: int, open_ids: int | None = None) -> None:
         self.capacity, self.next_sequence = capacity, first_sequence
+        self.most_open = OPEN_SEQUENCES * capacity if open_ids is None else open_ids
         self.counts = np.zeros(capacity + 1, dtype=np.int64)
         self.open: dict[int, list[list[Piece]]] = {}
+        self.open_ids = self.ready_ids = 0
         self.rows: list[tuple] = []
 
     def add(self, document: Piece) -> None:
@@ -50,19 +63,30 @@ class SequencePacker:
         while len(document.ids) >= self.capacity:
             window, document = document.cut(self.capacity)
             self._close([window])
-        size = len(document.ids)
-        if not size:
+        if not len(document.ids):
             return
-        level = self._best_level(size)
-        pieces = [document]
-        if level:
-            pieces = [*self.open[level].pop(), document]
-            self.counts[level] -= 1
-        if level + size == self.capacity:
+        if document.start:  # a view would keep the whole document in memory
+            document = document._replace(ids=document.ids.copy())
+        level = self._best_level(len(document.ids))
+        self._place([*self._taken(level), document] if level else [document])
+        if self.open_ids > self.most_open:
+            rest = self._filled_up(self.most_open // 2)
+            if rest:
+                self._place(list(rest))
+
+    def _place(self, pieces: list[Piece]) -> None:
+        level = sum(len(piece.ids) for piece in pieces)
+        if level == self.capacity:
             self._close(pieces)
         else:
-            self.open.setdefault(level + size, []).append(pieces)
-            self.counts[level + size] += 1
+            self.open.setdefault(level, []).append(pieces)
+            self.counts[level] += 1
+            self.open_ids += level
+
+    def _taken(self, level: int) -> list[Piece]:
+        self.counts[level] -= 1
+        self.open_ids -= level
+        return self.open[level].pop()
 
     def _best_level(self, size: int) -> int:
         """The level to fill up, or 0 to open a new sequence; of equals, the fullest."""
@@ -75,26 +99,43 @@ class SequencePacker:
         return int(levels[best]) if change[best] <= 1 + 2 * self.counts[size] else 0
 
     def finish(self) -> None:
-        """Refill the sequences still open from each other, fullest first.
+        """Fill up all open sequences from each other.
 
-        Their pieces are laid end to end and cut at the capacity. What is left after the
-        last full sequence is cut into lengths that are powers of two, which need no padding.
+        What is left after the last full one is cut into lengths that are powers of two, which
+        need no padding.
         """
-        left = [piece for level in sorted(self.open, reverse=True) for pieces in self.open[level] for piece in pieces]
+        left = self._filled_up(0)
         total = sum(len(piece.ids) for piece in left)
         while total:
-            size = self.capacity if total >= self.capacity else 1 << (total.bit_length() - 1)
+            size = 1 << (total.bit_length() - 1)
+            self._close(self._cut_off(left, size))
             total -= size
-            pieces = []
-            while size:
-                piece = left.pop(0) if len(left[0].ids) <= size else None
-                if piece is None:
-                    piece, left[0] = left[0].cut(size)
-                pieces.append(piece)
-                size -= len(piece.ids)
-            self._close(pieces)
-        self.open.clear()
-        self.counts[:] = 0
+
+    def _filled_up(self, keep_ids: int) -> deque[Piece]:
+        """Take open sequences, fullest first, until ``keep_ids`` are left, and lay their pieces
+        end to end, cut at the capacity. Returns what does not fill a sequence."""
+        left: deque[Piece] = deque()
+        waiting = 0
+        for level in range(self.capacity - 1, 0, -1):
+            while self.counts[level] and self.open_ids > keep_ids:
+                left.extend(self._taken(level))
+                waiting += level
+                if waiting >= self.capacity:
+                    self._close(self._cut_off(left, self.capacity))
+                    waiting -= self.capacity
+        return left
+
+    @staticmethod
+    def _cut_off(left: deque[Piece], size: int) -> list[Piece]:
+        pieces = []
+        while size:
+            piece = left.popleft()
+            if len(piece.ids) > size:
+                piece, rest = piece.cut(size)
+                left.appendleft(rest)
+            pieces.append(piece)
+            size -= len(piece.ids)
+        return pieces
 
     def _close(self, pieces: list[Piece]) -> None:
         offset = 0
@@ -104,12 +145,13 @@ class SequencePacker:
                 (piece.doc_id, piece.start, size, piece.ids.tobytes(), piece.doc_tokens, self.next_sequence, offset)
             )
             offset += size
+        self.ready_ids += offset
         self.next_sequence += 1
 
-    def take_rows(self) -> pd.DataFrame:
-        names = [column.split()[0] for column in PIECE_SCHEMA.split(", ")]
-        table = pd.DataFrame(self.rows, columns=names).astype({"doc_id": "Int64"})
-        self.rows = []
+    def take_rows(self) -> pa.RecordBatch:
+        columns = zip(*self.rows, strict=True) if self.rows else [()] * len(PIECE_SCHEMA)
+        table = pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, PIECE_SCHEMA.types, strict=True)], schema=PIECE_SCHEMA)
+        self.rows, self.ready_ids = [], 0
         return table
 
 
@@ -125,23 +167,25 @@ def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     ``capacity`` must be a power of two itself. NULL and empty texts hold the end id alone,
     repeated rows are packed each time, and an empty table gives no rows.
 
-    Each task packs the documents it reads and keeps only open sequences in memory, so
-    nothing is shuffled.
+    Each task packs the documents it reads, so nothing is shuffled. In memory it keeps one
+    document and at most ``OPEN_SEQUENCES`` times ``capacity`` ids that wait for a place.
     """
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         packer = SequencePacker(capacity, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                ids = np.append(encoder.encode(text), np.uint32(end_id))
-                packer.add(Piece(None if pd.isna(doc_id) else int(doc_id), 0, ids, len(ids)))
-                if len(packer.rows) >= ROWS_AT_ONCE:
-                    yield packer.take_rows()
+            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
+                doc_ids, texts = [column.to_pylist() for column in batch.slice(start, DOCS_AT_ONCE).columns]
+                for doc_id, text in zip(doc_ids, texts, strict=True):
+                    ids = np.append(encoder.encode(text), np.uint32(end_id))
+                    packer.add(Piece(doc_id, 0, ids, len(ids)))
+                    if packer.ready_ids >= IDS_AT_ONCE:
+                        yield packer.take_rows()
         packer.finish()
-        if packer.rows:
-            yield packer.take_rows()
+        yield packer.take_rows()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, PIECE_SCHEMA)
+    columns = docs.select(F.col("doc_id").cast("long"), "text")
+    return columns.mapInArrow(pack, from_arrow_schema(PIECE_SCHEMA))

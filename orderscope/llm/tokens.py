@@ -18,7 +18,10 @@ WORD_START = re.compile(r"(?= \S)")
 PART_START = re.compile(rf"(?<={LETTER})(?=\W)|(?<=\S\n)(?={LETTER})")
 LETTERS = re.compile(rf" ?{LETTER}+")
 LONG_WORD = 64
-CACHED_WORDS = 500_000
+#: Room for the words kept since the last change of halves; the older half may take as much again.
+CACHED_BYTES = 64 << 20
+#: What a word and its ids take beside their own bytes.
+ENTRY_BYTES = 130
 
 
 def _visible_bytes() -> dict[int, str]:
@@ -58,6 +61,7 @@ class TextEncoder:
         self.model._resize_cache(0)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one text as unsigned 32-bit numbers; NULL counts as empty."""
@@ -68,14 +72,15 @@ class TextEncoder:
                 continue
             for word in WORD_START.split(piece):
                 found.append(known.get(word) or self._remembered(word, self._word))
-        if len(known) > CACHED_WORDS:  # words in use come back from the older half
-            self.older, self.known = known, {}
+        if self.known_bytes > CACHED_BYTES:  # words in use come back from the older half
+            self.older, self.known, self.known_bytes = known, {}, 0
         return np.frombuffer(b"".join(found), dtype="<u4")
 
     def _remembered(self, word: str, encode) -> bytes:
         ids = self.known.get(word) or self.older.get(word) or encode(word)
-        if len(word) <= LONG_WORD:
+        if len(word) <= LONG_WORD and word not in self.known:
             self.known[word] = ids
+            self.known_bytes += len(word) + len(ids) + ENTRY_BYTES
         return ids
 
     def _word(self, word: str) -> bytes:

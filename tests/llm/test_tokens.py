@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from orderscope.llm import elias_fano
-from orderscope.llm.packing import packed_sequences
+from orderscope.llm.packing import Piece, SequencePacker, packed_sequences
 from orderscope.llm.piece_codec import encoded_pieces, piece_encoder
 from orderscope.llm.storage import stored
 from orderscope.llm.token_store import read_tokens, write_tokens
@@ -84,3 +84,26 @@ def test_packing_holds_every_id_once_without_gaps(spark):
         sequences[row["sequence_id"]] = row["offset"] + row["length"]
     assert all(size <= 64 and size.bit_count() == 1 for size in sequences.values())
     assert packed_sequences(docs.where("false"), BYTE_LEVEL, end_id=1).count() == 0
+
+
+def test_documents_that_do_not_fit_together_wait_in_bounded_memory():
+    packer, pieces, sizes = SequencePacker(capacity=64, first_sequence=0, open_ids=64 * 20), {}, {}
+    for n in range(5_000):
+        sizes[n] = 200 if n % 100 == 0 else 35 + n % 5
+        packer.add(Piece(n, 0, np.full(sizes[n], n, dtype="<u4"), sizes[n]))
+        assert packer.open_ids <= 64 * 20
+        waiting = [piece for level in packer.open.values() for one in level for piece in one]
+        assert all(piece.ids.base is None or len(piece.ids.base) <= 64 for piece in waiting)
+    packer.finish()
+    lengths = {}
+    for row in packer.take_rows().to_pylist():
+        assert row["ids"] == np.full(row["length"], row["doc_id"], dtype="<u4").tobytes()
+        pieces.setdefault(row["doc_id"], []).append((row["start"], row["length"]))
+        lengths[row["sequence_id"]] = lengths.get(row["sequence_id"], 0) + row["length"]
+    for n, size in sizes.items():
+        end = 0
+        for start, length in sorted(pieces[n]):
+            assert start == end
+            end += length
+        assert end == size
+    assert sum(length != 64 for length in lengths.values()) <= 6
