@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,10 +17,13 @@ from orderscope.llm.components import connected_components
 from orderscope.llm.storage import session_settings, stored
 
 STRIP_ROWS = 512
+#: Beyond this many candidates in a strip, one full product is faster than step by step; links are the same.
 FEW_PAIRS = 100_000
 LINKS = "key long, root long, links long"
 #: Room for rounding in the single-precision bound; the final test is in double precision.
 SLACK = 1e-4
+#: Rotation and scaling may shift a cosine by less than this; closer pairs are decided on the vectors as given.
+TIE = 1e-9
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = 0.9, tile_numbers: int = 1 << 19) -> DataFrame:
@@ -72,15 +76,17 @@ def _links(distinct: DataFrame, length: int, threshold: float, tile_numbers: int
     if count < 2:
         return spark.createDataFrame([], LINKS)
     units = Normalizer(p=2.0, inputCol="vector", outputCol="unit").transform(
-        distinct.select("key", "copies", array_to_vector("embedding").alias("vector"))
+        distinct.select("key", "copies", "embedding", array_to_vector("embedding").alias("vector"))
     )
-    rotated = PCA(k=length, inputCol="unit", outputCol="rotated").fit(units).transform(units)
-    rotated = stored(rotated.select("key", "copies", vector_to_array("rotated").alias("rotated")), "rotated-vectors")
+    components = PCA(k=length, inputCol="unit", outputCol="rotated").fit(units)
+    rotated = components.transform(units).withColumn("first", vector_to_array("rotated")[0])
+    rotated = stored(rotated.select("key", "copies", "embedding", "first"), "rotated-vectors")
+    axes = components.pc.toArray()
 
     tiles = max(1, round(count * length / tile_numbers))
-    first = F.col("rotated")[0]
+    first = F.col("first")
     shares = [n / tiles for n in range(1, tiles)]
-    cuts = sorted(set(rotated.select(first.alias("x")).approxQuantile("x", shares, 0.1 / tiles))) if shares else []
+    cuts = sorted(set(rotated.approxQuantile("first", shares, 0.1 / tiles))) if shares else []
     # Unit vectors with this cosine are this far apart, and no closer along one axis.
     reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + SLACK
     last = [int(np.searchsorted(cuts, cut + reach, side="right")) for cut in cuts] + [len(cuts)]
@@ -90,7 +96,7 @@ def _links(distinct: DataFrame, length: int, threshold: float, tile_numbers: int
         rotated.groupBy(tile.cast("int").alias("tile")).agg(
             F.collect_list("key").alias("keys"),
             F.collect_list("copies").alias("copies"),
-            F.flatten(F.collect_list("rotated")).alias("numbers"),
+            F.flatten(F.collect_list("embedding")).alias("numbers"),
         ),
         "vector-tiles",
     )
@@ -102,60 +108,85 @@ def _links(distinct: DataFrame, length: int, threshold: float, tile_numbers: int
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for pair in batch.itertuples(index=False):
-                a = np.asarray(pair.numbers_a).reshape(-1, length)
-                b = a if pair.tile_a == pair.tile_b else np.asarray(pair.numbers_b).reshape(-1, length)
-                yield compare_tiles(pair.keys_a, pair.copies_a, a, pair.keys_b, pair.copies_b, b, threshold)
+                left = tile_of(pair.keys_a, pair.copies_a, np.asarray(pair.numbers_a).reshape(-1, length), axes)
+                right = left
+                if pair.tile_a != pair.tile_b:
+                    right = tile_of(pair.keys_b, pair.copies_b, np.asarray(pair.numbers_b).reshape(-1, length), axes)
+                yield compare_tiles(left, right, threshold)
 
     with session_settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch="1"):
         return stored(pairs.mapInPandas(compare, LINKS), "vector-links")
 
 
-def compare_tiles(
-    keys_a: np.ndarray, copies_a: np.ndarray, a: np.ndarray,
-    keys_b: np.ndarray, copies_b: np.ndarray, b: np.ndarray, threshold: float,
-) -> pd.DataFrame:
-    """Links between two tiles of rotated unit vectors (``b is a``: inside one tile).
+class Tile(NamedTuple):
+    """Some distinct vectors: as given, and scaled to length 1 and rotated to the principal components."""
+
+    keys: np.ndarray
+    copies: np.ndarray
+    vectors: np.ndarray
+    rotated: np.ndarray
+
+
+def tile_of(keys: np.ndarray, copies: np.ndarray, vectors: np.ndarray, axes: np.ndarray) -> Tile:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return Tile(np.asarray(keys), np.asarray(copies), vectors, units @ axes)
+
+
+def compare_tiles(left: Tile, right: Tile, threshold: float) -> pd.DataFrame:
+    """Links between two tiles (``right is left``: inside one tile).
 
     The first quarter of the dimensions holds most of what two vectors can share. The rest
     adds at most the product of the two suffix norms, so the norm is appended as one more
     dimension and a single product gives an upper bound on every cosine. Only pairs whose
     bound reaches the threshold get another quarter, and those left at the end are decided
-    on the full product.
+    on the full product, or on the vectors as given where that is a tie but for rounding.
 
     Returns one row per linked vector: its key, the smallest key of its group here, and the
     number of vectors it links with, copies counted.
     """
+    a, b = left.rotated, right.rotated
     length = a.shape[1]
     steps = sorted({max(1, length * n // 4) for n in (1, 2, 3)} | {length})
     bounded_a, bounded_b = _with_suffix_norm(a, steps[0]), _with_suffix_norm(b, steps[0])
     suffix_a = {n: np.linalg.norm(a[:, n:], axis=1) for n in steps}
     suffix_b = {n: np.linalg.norm(b[:, n:], axis=1) for n in steps}
-    keys = np.asarray(keys_a) if b is a else np.concatenate([keys_a, keys_b])
-    shift = 0 if b is a else len(a)
+    keys = left.keys if right is left else np.concatenate([left.keys, right.keys])
+    shift = 0 if right is left else len(a)
     links, group = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
     for start in range(0, len(a), STRIP_ROWS):
         strip = slice(start, start + STRIP_ROWS)
         i, j = np.nonzero(bounded_a[strip] @ bounded_b.T >= threshold - SLACK)
         if len(i) > FEW_PAIRS:
-            i, j = np.nonzero(a[strip] @ b.T >= threshold)
+            product = a[strip] @ b.T
+            i, j = np.nonzero(product >= threshold - TIE)
+            cosine = product[i, j]
             i += start
         else:
             i += start
-            so_far, done = np.zeros(len(i)), 0
+            cosine, done = np.zeros(len(i)), 0
             for step in steps:
-                so_far += np.einsum("ij,ij->i", a[i, done:step], b[j, done:step])
+                cosine += np.einsum("ij,ij->i", a[i, done:step], b[j, done:step])
                 rest = suffix_a[step][i] * suffix_b[step][j]
-                open_ = so_far + rest >= threshold - (SLACK if step < length else 0)
-                i, j, so_far, done = i[open_], j[open_], so_far[open_], step
-        if b is a:
-            i, j = i[i < j], j[i < j]
-        links += np.bincount(i, np.asarray(copies_b)[j], len(keys)).astype(np.int64)
-        links += np.bincount(j + shift, np.asarray(copies_a)[i], len(keys)).astype(np.int64)
+                open_ = cosine + rest >= threshold - (SLACK if step < length else TIE)
+                i, j, cosine, done = i[open_], j[open_], cosine[open_], step
+        if right is left:
+            once = i < j
+            i, j, cosine = i[once], j[once], cosine[once]
+        linked = cosine >= threshold
+        ties = np.flatnonzero(np.abs(cosine - threshold) <= TIE)
+        linked[ties] = _cosines(left.vectors[i[ties]], right.vectors[j[ties]]) >= threshold
+        i, j = i[linked], j[linked]
+        links += np.bincount(i, right.copies[j], len(keys)).astype(np.int64)
+        links += np.bincount(j + shift, left.copies[i], len(keys)).astype(np.int64)
         group = _merge(group, i, j + shift)
     found = np.flatnonzero(links)
     return pd.DataFrame({"key": keys[found], "root": keys[group[found]], "links": links[found]})
 
 
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+
+
 def _with_suffix_norm(x: np.ndarray, step: int) -> np.ndarray:
     return np.hstack([x[:, :step], np.linalg.norm(x[:, step:], axis=1, keepdims=True)]).astype(np.float32)
 

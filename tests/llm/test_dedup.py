@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderscope.llm import embedding_dedup
 from orderscope.llm.embedding_dedup import linked_vectors
 from orderscope.llm.exact_dedup import exact_duplicates
 from orderscope.llm.line_dedup import without_repeated_runs
@@ -101,6 +102,34 @@ def test_linked_vectors_match_brute_force(spark):
     assert {row["vec_id"]: (row["n_links"], row["component_id"]) for row in found.collect()} == want
 
 
+def whole_numbers_at_the_threshold():
+    """Vectors of length 10 and 20; many pairs have a cosine of exactly 0.9."""
+    signs = [(a, b, c) for a in (1, -1) for b in (1, -1) for c in (1, -1)]
+    vectors = [[10, 0, 0, 0]] + [[9, 3 * a, 3 * b, c] for a, b, c in signs] + [[18, 6 * a, 2 * b, 6 * c] for a, b, c in signs]
+    dots = np.array(vectors) @ np.array(vectors).T
+    squares = np.diag(dots)
+    return np.array(vectors, dtype=float), (dots > 0) & (100 * dots * dots >= 81 * np.outer(squares, squares))
+
+
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_cosines_of_exactly_the_threshold_link(monkeypatch, few):
+    monkeypatch.setattr(embedding_dedup, "FEW_PAIRS", few)
+    vectors, linked = whole_numbers_at_the_threshold()
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(4, 4)))[0]
+    tile = embedding_dedup.tile_of(np.arange(len(vectors)), np.ones(len(vectors), dtype=int), vectors, axes)
+    found = embedding_dedup.compare_tiles(tile, tile, 0.9)
+    assert dict(zip(found["key"], found["links"], strict=True)) == {n: row.sum() - 1 for n, row in enumerate(linked) if row.sum() > 1}
+
+
+def test_threshold_links_of_a_table_with_clashing_columns(spark):
+    vectors, linked = whole_numbers_at_the_threshold()
+    rows = [(n, vector.tolist(), 0, "x", None) for n, vector in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, key long, component_id string, n_links long")
+    found = {row["vec_id"]: row["n_links"] for row in linked_vectors(table, 0.9, tile_numbers=12).collect()}
+    assert found == {n: row.sum() - 1 for n, row in enumerate(linked)}
+    assert linked_vectors(table.limit(0)).count() == 0
+
+
 def test_vectors_of_every_length_are_linked(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [1.0, 2.0, 3.0]), (5, [1.0, 2.0, 3.1]), (6, [2.0]), (7, [3.0]), (8, [-1.0])]
     found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
