@@ -14,13 +14,15 @@ def executive_kpis(lines: DataFrame) -> DataFrame:
 
     The average order value is the mean of per-order totals over order groups
     with at least one priced line (the NULL order id being one group). That
-    mean equals total revenue over the number of such groups, so the whole
-    report is a single aggregation over the lines: distinct orders with a
-    price, plus one for a priced NULL-order group. No order-level table and no
-    second pass are needed.
+    mean equals total revenue over the number of such groups.
+
+    The lines are first summed to one row per order and customer, so the three
+    distinct counts, for each of which Spark copies its input, work on a
+    fraction of the rows.
     """
+    totals = lines.groupBy("order_id", "customer_id").agg(F.sum("sales").alias("sales"))
     priced = F.col("sales").isNotNull()
-    kpis = lines.agg(
+    kpis = totals.agg(
         F.sum("sales").alias("_revenue"),
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),

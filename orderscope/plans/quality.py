@@ -9,7 +9,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
@@ -29,13 +29,17 @@ _AUDITED = [
 ]
 
 
-def dataset_overview(lines: DataFrame) -> DataFrame:
-    """Row count and order-date span; one row even on an empty table."""
-    return lines.agg(
+def _overview() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("total_rows"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-    )
+    ]
+
+
+def dataset_overview(lines: DataFrame) -> DataFrame:
+    """Row count and order-date span; one row even on an empty table."""
+    return lines.agg(*_overview())
 
 
 DATASET_OVERVIEW_SQL = """
@@ -44,7 +48,7 @@ FROM order_lines
 """
 
 
-def _missing_counts():
+def _missing_counts() -> list[Column]:
     return [F.count_if(F.col(c).isNull()).alias(name) for name, c in _AUDITED]
 
 
@@ -58,14 +62,31 @@ MISSING_VALUES_SQL = "SELECT " + ", ".join(
 ) + " FROM order_lines"
 
 
-def exact_duplicates(lines: DataFrame) -> DataFrame:
-    """Full rows (all 18 columns, NULL equal to NULL) stored more than once,
-    with the number of stored copies, most copies first."""
+def _repeated_rows(lines: DataFrame) -> DataFrame:
+    """Full rows stored more than once, with ``duplicate_count``, in no order.
+
+    Few rows are copies, so rows are first counted by a 128-bit hash, which shuffles 16
+    bytes a row instead of 18 columns. Only rows whose hash repeats are grouped in full, so
+    two different rows with one hash stay apart. The repeated hashes are broadcast where
+    they are small enough; otherwise the rows meet them in a shuffle.
+    """
+    hashes = [F.xxhash64(*ORDER_LINE_COLUMNS), F.xxhash64(F.lit("second"), *ORDER_LINE_COLUMNS)]
+    names = ["_hash", "_second_hash"]
+    hashed = lines.select(*ORDER_LINE_COLUMNS, *[h.alias(name) for h, name in zip(hashes, names, strict=True)])
+    repeated = hashed.groupBy(*names).count().where(F.col("count") > 1).select(*names)
     return (
-        lines.groupBy(*ORDER_LINE_COLUMNS)
+        join_lookup(hashed, repeated, names, "left_semi")
+        .groupBy(*ORDER_LINE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("duplicate_count"))
         .where(F.col("duplicate_count") > 1)
-        .orderBy(F.desc("duplicate_count"), *[F.asc_nulls_first(c) for c in ORDER_LINE_COLUMNS])
+    )
+
+
+def exact_duplicates(lines: DataFrame) -> DataFrame:
+    """Full rows (all 18 columns, NULL equal to NULL) stored more than once,
+    with the number of stored copies, most copies first."""
+    return _repeated_rows(lines).orderBy(
+        F.desc("duplicate_count"), *[F.asc_nulls_first(c) for c in ORDER_LINE_COLUMNS]
     )
 
 
@@ -77,14 +98,18 @@ HAVING count(*) > 1
 """
 
 
-def shipping_time_stats(lines: DataFrame) -> DataFrame:
-    """Min, max and exact mean of signed order-to-ship days over lines."""
+def _shipping_times() -> list[Column]:
     days = shipping_days()
-    return lines.agg(
+    return [
         F.min(days).alias("minimum_shipping_days"),
         F.max(days).alias("maximum_shipping_days"),
         mean_of(F.sum(days), F.count(days)).alias("average_shipping_days"),
-    )
+    ]
+
+
+def shipping_time_stats(lines: DataFrame) -> DataFrame:
+    """Min, max and exact mean of signed order-to-ship days over lines."""
+    return lines.agg(*_shipping_times())
 
 
 SHIPPING_TIME_STATS_SQL = f"""
@@ -109,19 +134,29 @@ FROM order_lines WHERE ship_date < order_date
 """
 
 
+def _distribution(accuracy: int = 10000) -> list[Column]:
+    s = F.col("sales")
+    return [
+        money(F.min(s)).alias("minimum_line_sales"),
+        money(F.max(s)).alias("maximum_line_sales"),
+        mean_of(F.sum(s), F.count(s)).alias("average_line_sales"),
+        money(F.percentile_approx(s, 0.5, accuracy)).alias("approximate_median_line_sales"),
+    ]
+
+
 def sales_distribution(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact min, max and mean of line sales and an approximate median.
 
     The median comes from Spark's mergeable quantile sketch: it is a value of
     the data whose rank is within n/accuracy of n/2.
     """
-    s = F.col("sales")
-    return lines.agg(
-        money(F.min(s)).alias("minimum_line_sales"),
-        money(F.max(s)).alias("maximum_line_sales"),
-        mean_of(F.sum(s), F.count(s)).alias("average_line_sales"),
-        money(F.percentile_approx(s, 0.5, accuracy)).alias("approximate_median_line_sales"),
-    )
+    return lines.agg(*_distribution(accuracy))
+
+
+def one_row_audits(lines: DataFrame) -> DataFrame:
+    """The columns of :func:`dataset_overview`, :func:`missing_values`, :func:`shipping_time_stats`
+    and :func:`sales_distribution` side by side, from a single pass."""
+    return lines.agg(*_overview(), *_missing_counts(), *_shipping_times(), *_distribution())
 
 
 # Stated with the exact lower median, which meets the rank tolerance.
@@ -143,8 +178,11 @@ def column_profile(lines: DataFrame) -> DataFrame:
     as_text = lines.select(*[F.col(c).cast("string").alias(c) for c in ORDER_LINE_COLUMNS])
     pairs = as_text.unpivot([], ORDER_LINE_COLUMNS, "column_name", "value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # An empty table still has its eighteen columns, each with this row of no occurrences.
+    names = lines.sparkSession.createDataFrame([(c, None, 0) for c in ORDER_LINE_COLUMNS], per_value.schema)
     return (
-        per_value.groupBy("column_name")
+        per_value.unionByName(names)
+        .groupBy("column_name")
         .agg(
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
             .cast("long")
@@ -259,24 +297,18 @@ HAVING name_count > 1 OR class_count > 1
 def validate_order_lines(lines: DataFrame) -> DataFrame:
     """One-row quality report: size, date span, gaps, duplicates and shipping days.
 
-    Two passes: one of plain aggregates and one grouping on the full row for
-    the duplicate figures. Both end in one row, attached side by side.
+    One pass of plain aggregates, and the search for repeated rows. Both end in one
+    row, attached side by side.
     """
-    days = shipping_days()
     basics = lines.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+        *_overview(),
         *_missing_counts(),
         F.count_if(F.col("ship_date") < F.col("order_date")).alias("invalid_ship_date_lines"),
-        F.min(days).alias("minimum_shipping_days"),
-        F.max(days).alias("maximum_shipping_days"),
-        mean_of(F.sum(days), F.count(days)).alias("average_shipping_days"),
+        *_shipping_times(),
     )
-    copies = lines.groupBy(*ORDER_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    dups = copies.where(F.col("copies") > 1).agg(
+    dups = _repeated_rows(lines).agg(
         F.count(F.lit(1)).alias("duplicate_groups"),
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("duplicate_rows"),
+        F.coalesce(F.sum("duplicate_count"), F.lit(0)).cast("long").alias("duplicate_rows"),
     )
     joined = attach_scalars(basics, dups)
     return joined.select(

@@ -3,6 +3,12 @@
 Each analysis is written to its own folder under the report folder, replacing
 an earlier run, and summarised from the written copy read back, so the
 summary describes what a dashboard or reader will actually find.
+
+The analyses share scans. Most of them only sum sales and count distinct orders
+or customers, so they give the same result on lines already summed per order
+(:func:`order_totals`) or per order and product (:func:`product_totals`), which
+are made once and hold only the columns in question. However many tables a
+report has, the order lines themselves are read a fixed number of times.
 """
 
 from __future__ import annotations
@@ -16,61 +22,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.plans import customers, kpis, markets, products, quality, shipping, trends
+from orderscope.session import scratch_path
 from orderscope.sources.sinks import read_table, replace_table
 
-# The seven dashboard panels: table name, analysis and the rounded revenue
-# column summed for the report.
-DASHBOARD_PANELS: list[tuple[str, Callable[[DataFrame], DataFrame], str]] = [
-    ("executive_kpis", kpis.executive_kpis, "total_revenue"),
-    ("sales_by_region", markets.sales_by_region, "total_revenue"),
-    ("category_share", products.category_share, "category_revenue"),
-    ("sales_by_segment", markets.sales_by_segment, "total_revenue"),
-    ("monthly_sales", trends.monthly_sales, "total_revenue"),
-    ("top_customers", lambda lines: customers.top_customers(lines, 10), "total_revenue"),
-    ("top_products", lambda lines: products.top_products(lines, 10), "total_revenue"),
+LINES, ORDERS, PRODUCTS, AUDITS = "lines", "orders", "products", "audits"
+
+# The seven dashboard panels: table name, what it is made from, analysis and the
+# rounded revenue column summed for the report.
+DASHBOARD_PANELS: list[tuple[str, str, Callable[[DataFrame], DataFrame], str]] = [
+    ("executive_kpis", ORDERS, kpis.executive_kpis, "total_revenue"),
+    ("sales_by_region", ORDERS, markets.sales_by_region, "total_revenue"),
+    ("category_share", PRODUCTS, products.category_share, "category_revenue"),
+    ("sales_by_segment", ORDERS, markets.sales_by_segment, "total_revenue"),
+    ("monthly_sales", ORDERS, trends.monthly_sales, "total_revenue"),
+    ("top_customers", ORDERS, lambda lines: customers.top_customers(lines, 10), "total_revenue"),
+    ("top_products", PRODUCTS, lambda lines: products.top_products(lines, 10), "total_revenue"),
 ]
 
 # The twenty-seven analyses of the standard report, in report order.
-REPORT_ANALYSES: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
-    ("dataset_overview", quality.dataset_overview),
-    ("missing_values", quality.missing_values),
-    ("exact_duplicates", quality.exact_duplicates),
-    ("shipping_time_stats", quality.shipping_time_stats),
-    ("invalid_ship_dates", quality.invalid_ship_dates),
-    ("sales_distribution", quality.sales_distribution),
-    ("executive_kpis", kpis.executive_kpis),
-    ("purchase_frequency", kpis.purchase_frequency),
-    ("annual_sales", trends.annual_sales),
-    ("monthly_sales", trends.monthly_sales),
-    ("monthly_seasonality", trends.monthly_seasonality),
-    ("yoy_growth", trends.yoy_growth),
-    ("running_revenue", trends.running_revenue),
-    ("sales_by_region", markets.sales_by_region),
-    ("state_rank_in_region", markets.state_rank_in_region),
-    ("sales_by_segment", markets.sales_by_segment),
-    ("sales_by_subcategory", products.sales_by_subcategory),
-    ("category_share", products.category_share),
-    ("top_products", products.top_products),
-    ("top_products_per_category", products.top_products_per_category),
-    ("low_performing_products", products.low_performing_products),
-    ("top_customers", customers.top_customers),
-    ("customer_value_segments", customers.customer_value_segments),
-    ("revenue_concentration", customers.revenue_concentration),
-    ("customer_history", customers.customer_history),
-    ("shipping_by_mode", shipping.shipping_by_mode),
-    ("shipping_speed_groups", shipping.shipping_speed_groups),
+REPORT_ANALYSES: list[tuple[str, str, Callable[[DataFrame], DataFrame]]] = [
+    ("dataset_overview", AUDITS, quality.dataset_overview),
+    ("missing_values", AUDITS, quality.missing_values),
+    ("exact_duplicates", LINES, quality.exact_duplicates),
+    ("shipping_time_stats", AUDITS, quality.shipping_time_stats),
+    ("invalid_ship_dates", LINES, quality.invalid_ship_dates),
+    ("sales_distribution", AUDITS, quality.sales_distribution),
+    ("executive_kpis", ORDERS, kpis.executive_kpis),
+    ("purchase_frequency", ORDERS, kpis.purchase_frequency),
+    ("annual_sales", ORDERS, trends.annual_sales),
+    ("monthly_sales", ORDERS, trends.monthly_sales),
+    ("monthly_seasonality", ORDERS, trends.monthly_seasonality),
+    ("yoy_growth", ORDERS, trends.yoy_growth),
+    ("running_revenue", ORDERS, trends.running_revenue),
+    ("sales_by_region", ORDERS, markets.sales_by_region),
+    ("state_rank_in_region", ORDERS, markets.state_rank_in_region),
+    ("sales_by_segment", ORDERS, markets.sales_by_segment),
+    ("sales_by_subcategory", PRODUCTS, products.sales_by_subcategory),
+    ("category_share", PRODUCTS, products.category_share),
+    ("top_products", PRODUCTS, products.top_products),
+    ("top_products_per_category", PRODUCTS, products.top_products_per_category),
+    ("low_performing_products", PRODUCTS, products.low_performing_products),
+    ("top_customers", ORDERS, customers.top_customers),
+    ("customer_value_segments", ORDERS, customers.customer_value_segments),
+    ("revenue_concentration", ORDERS, customers.revenue_concentration),
+    ("customer_history", ORDERS, customers.customer_history),
+    ("shipping_by_mode", ORDERS, shipping.shipping_by_mode),
+    ("shipping_speed_groups", ORDERS, shipping.shipping_speed_groups),
 ]
 
 
+
+def order_totals(lines: DataFrame) -> DataFrame:
+    """Lines of an order that agree in customer, place, date and ship mode, as one line with
+    their summed sales and last ship date."""
+    keys = ["order_id", "order_date", "customer_id", "customer_name", "segment", "state", "region", "ship_mode"]
+    return lines.groupBy(*keys).agg(F.sum("sales").alias("sales"), F.max("ship_date").alias("ship_date"))
+
+
+def product_totals(lines: DataFrame) -> DataFrame:
+    """Lines of a product in an order as one line with their summed sales."""
+    keys = ["order_id", "product_id", "product_name", "category", "sub_category"]
+    return lines.groupBy(*keys).agg(F.sum("sales").alias("sales"))
+
+
+SHARED = {ORDERS: order_totals, PRODUCTS: product_totals, AUDITS: quality.one_row_audits}
+
 # Tables written at the same time: independent Spark jobs share the
 # executors, so small analyses do not leave most of them idle.
 PARALLEL_WRITES = 4
 
 
 def _write_all(lines: DataFrame, folder: str, analyses) -> None:
+    made_from = {LINES: lines}
+    for kind in sorted({item[1] for item in analyses} - {LINES}):
+        path = scratch_path(lines.sparkSession, f"report-{kind}")
+        replace_table(SHARED[kind](lines), path)
+        made_from[kind] = read_table(lines.sparkSession, path)
+
     def write(item):
-        name, analysis = item[0], item[1]
-        replace_table(analysis(lines), os.path.join(folder, name))
+        name, kind, analysis = item[:3]
+        # The audits are finished; each only takes its own columns.
+        result = made_from[kind].select(analysis(lines).columns) if kind == AUDITS else analysis(made_from[kind])
+        replace_table(result, os.path.join(folder, name))
 
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         list(pool.map(write, analyses))
@@ -82,7 +115,7 @@ def dashboard_tables(lines: DataFrame, folder: str) -> DataFrame:
     spark = lines.sparkSession
     _write_all(lines, folder, DASHBOARD_PANELS)
     summaries = []
-    for panel, _, revenue_column in DASHBOARD_PANELS:
+    for panel, *_, revenue_column in DASHBOARD_PANELS:
         written = read_table(spark, os.path.join(folder, panel))
         summaries.append(
             written.agg(
@@ -99,7 +132,7 @@ def analysis_report(lines: DataFrame, folder: str) -> DataFrame:
     spark = lines.sparkSession
     _write_all(lines, folder, REPORT_ANALYSES)
     counts = []
-    for name, _ in REPORT_ANALYSES:
+    for name, *_ in REPORT_ANALYSES:
         counts.append(
             read_table(spark, os.path.join(folder, name))
             .agg(F.count(F.lit(1)).alias("row_count"))

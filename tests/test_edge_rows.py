@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from orderscope.plans import customers, kpis, markets, products, quality, shipping, trends
 from tests.edge_rows import edge_lines
 
@@ -117,3 +119,15 @@ def test_every_analysis_runs_on_an_empty_table(spark):
     assert overview == (0, None, None)
     for fn in (trends.monthly_sales, markets.sales_by_region, products.top_products, customers.customer_history):
         assert _rows(fn(empty)) == []
+
+
+def test_an_empty_table_still_has_eighteen_column_profiles(spark):
+    rows = quality.column_profile(edge_lines(spark).limit(0)).collect()
+    assert len(rows) == 18 and all(tuple(row)[1:] == (0, 0, 0) for row in rows)
+
+
+def test_repeated_rows_are_compared_in_full(spark):
+    lines = edge_lines(spark)
+    swapped = lines.where("row_id = 1").withColumns({"city": F.col("state"), "state": F.col("city")})
+    (row,) = quality.exact_duplicates(lines.unionByName(swapped)).collect()
+    assert (row["row_id"], row["duplicate_count"]) == (4, 2)

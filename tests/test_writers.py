@@ -1,5 +1,6 @@
 """Jobs that store tables: reruns replace, loads are idempotent, reports read back."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderscope import jobs
@@ -7,6 +8,7 @@ from orderscope.plans import maintenance, reports
 from orderscope.session import scratch_path
 from orderscope.sources import tables
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
+from orderscope.sources.sinks import read_table
 
 
 def test_partitioned_write_replaces_on_rerun(spark, small):
@@ -53,22 +55,26 @@ def test_quarantine_split_covers_every_row(spark, odd):
     assert bad.where(F.size("reasons") == 0).count() == 0
 
 
-def test_analysis_report_counts_what_it_wrote(spark, small):
-    lines = tables.order_lines(spark, small)
+@pytest.mark.parametrize("source", ["small", "odd"])
+def test_analysis_report_writes_what_each_analysis_returns(spark, request, source):
+    lines = tables.order_lines(spark, request.getfixturevalue(source))
     folder = scratch_path(spark, "report-test")
     counts = {r["analysis"]: r["row_count"] for r in reports.analysis_report(lines, folder).collect()}
     assert len(counts) == 27
-    for name, analysis in reports.REPORT_ANALYSES:
-        assert counts[name] == analysis(lines).count()
+    for name, _, analysis in reports.REPORT_ANALYSES:
+        written, expected = read_table(spark, f"{folder}/{name}"), analysis(lines)
+        assert written.columns == expected.columns and counts[name] == expected.count()
+        if name != "sales_distribution":  # its median depends on how the lines are split up
+            assert written.exceptAll(expected).isEmpty(), name
     again = {r["analysis"]: r["row_count"] for r in reports.analysis_report(lines, folder).collect()}
     assert again == counts
 
 
 def test_dashboard_tables_sum_written_revenue(spark, small):
     out = {r["panel"]: (r["row_count"], r["revenue"]) for r in jobs.dashboard_tables(spark, small).collect()}
-    assert set(out) == {p for p, _, _ in reports.DASHBOARD_PANELS}
+    assert set(out) == {p for p, *_ in reports.DASHBOARD_PANELS}
     lines = tables.order_lines(spark, small)
-    (kpi,) = reports.DASHBOARD_PANELS[0][1](lines).collect()
+    (kpi,) = reports.DASHBOARD_PANELS[0][2](lines).collect()
     assert out["executive_kpis"] == (1, kpi["total_revenue"])
 
 
