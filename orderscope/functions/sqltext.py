@@ -27,3 +27,8 @@ def sql_ratio(num: str, den: str, multiplier: int = 1) -> str:
 
 def sql_growth(cur: str, prev: str) -> str:
     return sql_ratio(f"({cur}) - ({prev})", prev, 100)
+
+
+def sql_columns(names: list[str], changed: dict[str, str]) -> str:
+    """A select list of ``names``, where those in ``changed`` are worked out anew."""
+    return ", ".join(f"{changed[c]} AS {c}" if c in changed else c for c in names)

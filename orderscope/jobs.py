@@ -9,6 +9,8 @@ as read back, so the result is what a later reader will see.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.plans import (
@@ -18,10 +20,14 @@ from orderscope.plans import (
     maintenance,
     markets,
     products,
+    publishing,
     quality,
+    recommendations,
     reports,
     shipping,
     sketches,
+    standardize,
+    star_schema,
     trends,
 )
 from orderscope.session import output_path, scratch_path
@@ -29,6 +35,7 @@ from orderscope.sources import feed as feed_source
 from orderscope.sources import tables
 from orderscope.sources.sinks import read_table, replace_table
 from orderscope.streaming import feed as feed_stream
+from orderscope.streaming import live_tables
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,31 +99,56 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.analysis_report(_lines(spark, folder), output_path(spark, "analysis_report", folder))
 
 
-# Streaming: each job ingests the export files in the feed table's folder into a new table.
+def refresh_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the clean table in the application's own folder and return it as read back."""
+    clean, quarantine = [output_path(spark, f"published_lines/{kind}", folder) for kind in ("clean", "quarantine")]
+    feed, corrections = tables.order_feed(spark, folder), tables.line_corrections(spark, folder)
+    publishing.refresh_order_lines(_lines(spark, folder), feed, corrections, clean, quarantine)
+    return publishing.published_lines(spark, clean)
+
+
+def standardize_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, standardize.standardize_order_lines(_lines(spark, folder)), "order_lines_standardized")
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return star_schema.build_star_schema(_lines(spark, folder), output_path(spark, "star_schema", folder))
+
+
+# Streaming: each job takes the export files of the feed table from the start into a new table.
 
 
-def _ingested(spark: SparkSession, folder: str) -> str:
-    output = scratch_path(spark, "feed_lines")
-    # A pattern may match a single file or a folder of files; a plain path must be a folder.
-    landing = tables.table_path(folder, "order_feed") + "*"
-    feed_stream.run_feed_ingest(spark, landing, output, scratch_path(spark, "feed_progress"))
+def _landing(folder: str) -> str:
+    """The feed table, which may be one file or a folder of files; a stream takes a file only by a pattern."""
+    path = tables.table_path(folder, "order_feed")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _refreshed(spark: SparkSession, folder: str, refresh: Callable[..., None]) -> str:
+    output = scratch_path(spark, "live_table")
+    refresh(spark, _landing(folder), output, scratch_path(spark, "feed_progress"))
     return output
 
 
 def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream.ingested_lines(spark, _ingested(spark, folder))
+    return feed_stream.ingested_lines(spark, _refreshed(spark, folder, feed_stream.run_feed_ingest))
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream.monthly_revenue(spark, _ingested(spark, folder))
+    return read_table(spark, _refreshed(spark, folder, live_tables.refresh_monthly_revenue)).orderBy("sales_month")
 
 
 def streaming_region_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream.region_kpis(spark, _ingested(spark, folder))
+    return read_table(spark, _refreshed(spark, folder, live_tables.refresh_region_kpis)).orderBy("region")
 
 
 def streaming_late_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream.late_lines(spark, _ingested(spark, folder))
+    return live_tables.late_lines(spark, _refreshed(spark, folder, live_tables.refresh_late_lines))
+
+
+def streaming_shipping_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    table = read_table(spark, _refreshed(spark, folder, live_tables.refresh_shipping_monitor))
+    return table.orderBy("ship_week", "ship_mode")
 
 
 # Data quality
@@ -323,6 +355,10 @@ def subcategory_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return products.subcategory_pairs(_lines(spark, folder))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return recommendations.product_recommendations(_lines(spark, folder))
+
+
 # Customers
 
 

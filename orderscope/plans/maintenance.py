@@ -9,6 +9,8 @@ every version of a key in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,12 +59,13 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     )
     return latest.select(
         F.col("row_id").alias("_row_id"),
+        F.col("c.changed_at").alias("_changed_at"),
         F.col("c.kind").alias("_kind"),
         *[F.col(f"c.{c}").alias(f"_new_{c}") for c in _CORRECTED],
     )
 
 
-def apply_line_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
+def apply_line_corrections(lines: DataFrame, corrections: DataFrame, received: str | None = None) -> DataFrame:
     """Order lines with each row_id's latest correction applied.
 
     A delete removes every stored copy of the row_id; an update replaces
@@ -71,9 +74,15 @@ def apply_line_corrections(lines: DataFrame, corrections: DataFrame) -> DataFram
     so no skew); lines without a correction pass through unchanged. The
     corrections are broadcast when their count allows, so the line table is
     not shuffled for a small change set.
+
+    ``received`` may name a column that tells when a line was received: a correction
+    made at or before that time was already known and changes nothing.
     """
     latest = latest_corrections(corrections)
     joined = join_lookup(lines, latest, F.col("row_id") == F.col("_row_id"), "left")
+    if received:
+        known = F.coalesce(F.col("_changed_at") <= F.col(received), F.lit(False))
+        joined = joined.withColumn("_kind", F.when(~known, F.col("_kind")))
     kept = joined.where(F.col("_kind").isNull() | (F.col("_kind") != "delete"))
     is_update = F.col("_kind") == "update"
     out = [
@@ -100,15 +109,15 @@ WHERE l.change_type IS NULL OR lower(l.change_type) <> 'delete'
 """
 
 
-def latest_feed_lines(conformed: DataFrame) -> DataFrame:
-    """Per parsed row_id, the feed line received last (then the greatest
-    source_file; any remaining tie keeps one deterministic row)."""
+def latest_feed_lines(conformed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per parsed row_id, the feed line received last (then the greatest source_file, then
+    the greatest values in column order). ``keep`` may add received_at and source_file."""
     keyed = conformed.where(F.col("row_id").isNotNull())
     others = [c for c in ORDER_LINE_COLUMNS if c != "row_id"]
     latest = keyed.groupBy("row_id").agg(
         F.max(F.struct("received_at", "source_file", *others)).alias("f")
     )
-    return latest.select("row_id", *[F.col(f"f.{c}").alias(c) for c in others]).select(*ORDER_LINE_COLUMNS)
+    return latest.select("row_id", "f.*").select(*ORDER_LINE_COLUMNS, *keep)
 
 
 def upsert_feed(lines: DataFrame, feed: DataFrame) -> DataFrame:

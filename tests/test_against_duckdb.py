@@ -17,8 +17,13 @@ _MODULES = [
     "orderscope.plans.shipping",
     "orderscope.plans.sketches",
     "orderscope.plans.maintenance",
+    "orderscope.plans.publishing",
+    "orderscope.plans.recommendations",
+    "orderscope.plans.standardize",
+    "orderscope.plans.star_schema",
     "orderscope.sources.feed",
     "orderscope.sources.tables",
+    "orderscope.streaming.live_tables",
 ]
 
 
