@@ -28,7 +28,6 @@ FOLDS = 3
 HELD_OUT_FOLDS = 5
 #: The score from which a text counts as toxic.
 TOXIC_FROM = 0.5
-LEXICON_TERMS = 3_000
 #: Room for order within one step of the calibration.
 WITHIN_STEP = 1e-3
 
@@ -89,13 +88,14 @@ class ToxicityModel(NamedTuple):
         return (1 - WITHIN_STEP) * np.interp(raw, self.steps, self.probabilities) + WITHIN_STEP * raw
 
 
-def fitted_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
+def fitted_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, lexicon_terms: int = 3_000) -> ToxicityModel:
     """Learn from up to ``max_labelled`` labelled documents, chosen by a hash of their id.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic`` (0 or
     1; other values are ignored; the highest counts if an id has several). Equal texts
     count once. The lexicon holds words, and beginnings of words, that are more frequent in
-    toxic texts than chance allows, given how many words there are. The features that the trees learn from are computed with a
+    toxic texts than chance allows, given how many words there are, the ``lexicon_terms`` most
+    telling ones at most. The features that the trees learn from are computed with a
     lexicon that leaves out the text's own third of the examples, so a word seen only once
     or twice doesn't look better than it is. A fifth of the examples calibrates the result.
 
@@ -111,7 +111,7 @@ def fitted_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     if toxic in (0, size):
         return ToxicityModel({}, None, np.zeros(1), np.array([toxic / size if size else 0.0]))
 
-    lexicons = _lexicons(examples)
+    lexicons = _lexicons(examples, lexicon_terms)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,7 +135,7 @@ def fitted_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     return ToxicityModel(lexicons[FOLDS], trees, calibration.boundaries.toArray(), calibration.predictions.toArray())
 
 
-def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
+def _lexicons(examples: DataFrame, most_terms: int) -> list[dict[str, float]]:
     """A lexicon without each fold in turn, then one from all examples."""
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +160,7 @@ def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
         gain += F.when(clean > 0, clean * F.log(clean / (toxic + clean) / (1 - rate))).otherwise(0.0)
         odds = F.log((toxic + 0.5) / (clean + 0.5) * ((1 - rate) / rate))
         telling = counted.where(toxic > rate * (toxic + clean)).select("term", odds.alias("weight"), gain.alias("gain"))
-        best = telling.where(F.col("gain") > by_chance).orderBy(F.desc("gain"), "term").limit(LEXICON_TERMS)
+        best = telling.where(F.col("gain") > by_chance).orderBy(F.desc("gain"), "term").limit(most_terms)
         lexicons.append({row["term"]: row["weight"] for row in best.collect()})
     return lexicons
 

@@ -163,3 +163,8 @@ def test_pipeline_takes_odd_rows(spark, small):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, small), "stage")
     assert docs.count() > 0
+
+
+def test_a_long_worded_address_is_proposed_whole():
+    text = f"write to {'a' * 70} (at) example (dot) com"
+    assert [text[span.start : span.end] for span in personal_data.proposed_spans(text)] == [text[9:]]
