@@ -105,7 +105,8 @@ def fitted_languages(examples: DataFrame, clusters: int = 4, max_per_language: i
 
     # A language may hold most documents: only ids with a low hash are ranked, about twice as many as needed.
     place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("texts"))
+    # The sizes are written first, so Spark knows that they are few and moves no document to them.
+    sizes = stored(usable.groupBy("lang").agg(F.count("*").alias("texts")), "language-sizes")
     low = usable.select("doc_id", "lang", place.alias("place")).join(sizes, "lang")
     low = low.where(F.col("place") * F.col("texts") <= 2 * max_per_language + 20).select("doc_id", "lang", "place").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
