@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from orderscope.llm.components import connected_components
 from orderscope.llm.storage import session_settings, stored
 
-STRIP_ROWS = 512
+#: Cosines worked out at once.
+STRIP_PAIRS = 1 << 22
+#: A table is cut into about this many tiles or more, unless they would fall below the smallest worthwhile size.
+LEAST_TILES = 32
+SMALL_TILE = 1 << 19
 #: Beyond this many candidates in a strip, one full product is faster than step by step; links are the same.
 FEW_PAIRS = 100_000
 LINKS = "key long, root long, links long"
@@ -26,7 +30,7 @@ SLACK = 1e-4
 TIE = 1e-9
 
 
-def linked_vectors(vectors: DataFrame, threshold: float = 0.9, tile_numbers: int = 1 << 19) -> DataFrame:
+def linked_vectors(vectors: DataFrame, threshold: float = 0.9, tile_numbers: int = 1 << 22) -> DataFrame:
     """Link all pairs of vectors with a cosine of at least ``threshold`` and group them.
 
     ``vectors`` needs ``vec_id`` and ``embedding`` (an array of numbers); other columns are
@@ -38,7 +42,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, tile_numbers: int
     Repeated rows link with each other. An empty table gives an empty result.
 
     Equal vectors are merged first. The rest are rotated to their principal components and
-    packed into tiles of about ``tile_numbers`` numbers; see :func:`compare_tiles`. Tiles
+    packed into tiles of at most about ``tile_numbers`` numbers; see :func:`compare_tiles`. A
+    tile is sent to each tile it is compared with, so larger tiles mean less data to move; the
+    bound keeps two of them within a task's memory. Tiles
     follow the first component, and two tiles whose ranges there are too far apart for any
     link are never compared. Links are counted and reduced to groups inside each
     comparison, so a group of copies never comes out as all its pairs.
@@ -83,7 +89,8 @@ def _links(distinct: DataFrame, length: int, threshold: float, tile_numbers: int
     rotated = stored(rotated.select("key", "copies", "embedding", "first"), "rotated-vectors")
     axes = components.pc.toArray()
 
-    tiles = max(1, round(count * length / tile_numbers))
+    numbers = count * length
+    tiles = max(1, round(numbers / min(tile_numbers, max(SMALL_TILE, numbers // LEAST_TILES))))
     first = F.col("first")
     shares = [n / tiles for n in range(1, tiles)]
     cuts = sorted(set(rotated.approxQuantile("first", shares, 0.1 / tiles))) if shares else []
@@ -153,8 +160,9 @@ def compare_tiles(left: Tile, right: Tile, threshold: float) -> pd.DataFrame:
     keys = left.keys if right is left else np.concatenate([left.keys, right.keys])
     shift = 0 if right is left else len(a)
     links, group = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
-    for start in range(0, len(a), STRIP_ROWS):
-        strip = slice(start, start + STRIP_ROWS)
+    strip_rows = max(1, STRIP_PAIRS // len(b))
+    for start in range(0, len(a), strip_rows):
+        strip = slice(start, start + strip_rows)
         i, j = np.nonzero(bounded_a[strip] @ bounded_b.T >= threshold - SLACK)
         if len(i) > FEW_PAIRS:
             product = a[strip] @ b.T

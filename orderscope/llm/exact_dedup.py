@@ -35,37 +35,59 @@ def exact_duplicates(
     Give the same ``state`` folder on later calls to judge new documents against all
     earlier ones; without it the state starts empty.
 
-    Equal digests are not trusted: the full texts behind each digest are compared, and
-    different texts that share one are grouped by the texts themselves (within ``docs``).
+    Equal digests are not trusted: the full texts behind each digest seen more than once are
+    compared, and different texts that share one are grouped by the texts themselves. Texts
+    of earlier calls are read again at their stored places, so the Parquet files they came
+    from must still be there. Texts whose digest is new are never moved.
 
     NULL text counts as empty, so NULL, empty and blank texts form one group. An empty
     table gives an empty result. Other columns are ignored.
     """
     spark = docs.sparkSession
+    kept_state = state is not None
     state = state or scratch_path(spark, "seen-texts")
-    content = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
-    texts = located(docs, "doc_id", "text").select(
-        digest(content).alias("digest"), "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("length"), "file", "row",
-        content.alias("content"),
-    )
+    texts = _described(located(docs, "doc_id", "text"), digest)
     arrived = stored(texts.drop("content"), "arrived-documents")
 
     _remember(arrived, state)
     seen = spark.read.format("statestore").load(f"{state}/checkpoint")
     seen = seen.select("key.digest", "value.*").toDF("digest", "group_size", "best")
 
+    repeated = seen.where("group_size > 1").select("digest")
+    hits = stored(repeated.join(arrived, "digest", "left_semi"), "repeated-digests")
+    compared = texts.join(hits, "digest", "left_semi").withColumn("new", F.lit(True))
+    if kept_state:
+        compared = compared.unionByName(_earlier_texts(arrived, hits, state, digest).withColumn("new", F.lit(False)))
     # Distinct texts are counted after map-side combining, so copies never travel together.
-    per_digest = texts.select("digest", "content").distinct().groupBy("digest").count()
+    per_digest = compared.select("digest", "content").distinct().groupBy("digest").count()
     shared = stored(per_digest.where("count > 1").select("digest"), "shared-digests")
     if shared.isEmpty():
         return _decided(arrived, seen, ["digest"])
-    clashing = texts.join(shared, "digest")
+    clashing = compared.join(shared, "digest")
     by_text = clashing.groupBy("digest", "content").agg(*_summary())
     return _decided(arrived.join(shared, "digest", "left_anti"), seen, ["digest"]).unionByName(
-        _decided(clashing, by_text, ["digest", "content"])
+        _decided(clashing.where("new"), by_text, ["digest", "content"])
     )
 
 
+def _described(texts: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """``texts(doc_id, text, file, row)`` with their digest, length and content without white space."""
+    content = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
+    length = F.coalesce(F.length("text"), F.lit(0))
+    return texts.select(digest(content).alias("digest"), "doc_id", length.alias("length"), "file", "row", content.alias("content"))
+
+
+def _earlier_texts(arrived: DataFrame, hits: DataFrame, state: str, digest: Callable[[Column], Column]) -> DataFrame:
+    """The documents of earlier calls behind ``hits``, read at the places noted when they arrived."""
+    spark = arrived.sparkSession
+    noted = spark.read.schema(arrived.schema).parquet(f"{state}/arrived").join(hits, "digest", "left_semi")
+    places = stored(noted.join(arrived, "file", "left_anti").select("doc_id", "file", "row").distinct(), "earlier-places")
+    files = [row["file"] for row in places.select("file").distinct().collect()]
+    if not files:
+        return _described(places.withColumn("text", F.lit(None).cast("string")), digest)
+    return _described(located(spark.read.schema("text string").parquet(*files), "text").join(places, ["file", "row"]), digest)
+
+
 def _summary() -> list[Column]:
     best = F.struct(-F.col("length"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("file"), F.col("row"))
     return [F.count("*").alias("group_size"), F.min(best).alias("best")]

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import comb
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.components import connected_components
@@ -83,48 +87,74 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> Da
 def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """All pairs ``(a, b)`` of distinct fingerprints that differ in at most ``max_bits`` bits.
 
-    The 64 bits are cut into segments. Two close fingerprints must agree, up to one flipped
-    bit, in at least one segment: with ``s`` segments, ``2 * s > max_bits`` leaves no room
-    for two flips in each. Each fingerprint is stored under its segments, looked up under
-    all values at most one flip away, and every match is verified over all 64 bits.
+    The 64 bits are cut into segments, each with a radius. Two close fingerprints differ by
+    no more than the radius in at least one segment: the radii leave no room for one flip
+    more in each. Each fingerprint is stored under its segments, looked up under all values
+    within the radius, and every match is verified over all 64 bits.
 
-    One segment more than needed for radius one is never used: fewer, longer segments make
-    the tables more selective, which matters more the more fingerprints there are.
+    ``prints(fingerprint long)`` must be cheap to count: the number of fingerprints decides
+    how many segments there are (see :func:`cut_segments`), not which pairs are found.
     """
-    segments = _segments(max_bits)
-    stored_under = F.array(*[_key(n, _part(F.col("fingerprint"), low, width)) for n, (low, width, _) in enumerate(segments)])
-    looked_up = F.concat(
-        *[_ball(n, _part(F.col("fingerprint"), low, width), width, radius) for n, (low, width, radius) in enumerate(segments)]
-    )
-    table = prints.select(F.col("fingerprint").alias("a"), F.explode(stored_under).alias("segment"))
-    probes = prints.select(F.col("fingerprint").alias("b"), F.explode(looked_up).alias("segment"))
+    segments = cut_segments(max_bits, prints.count())
+    places = [(n, segment.mask, 0) for n, segment in enumerate(segments)]
+    balls = [(n, segment.mask, flip) for n, segment in enumerate(segments) for flip in segment.flips()]
+    table = _under(prints, places).withColumnRenamed("fingerprint", "a")
+    probes = _under(prints, balls).withColumnRenamed("fingerprint", "b")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return probes.join(table, "segment").where(near).select("a", "b")
+    return probes.join(table, ["segment", "part"]).where(near).select("a", "b")
+
+
+class Segment(NamedTuple):
+    """Neighbouring bits of a fingerprint, and how many of them a lookup may flip."""
+
+    low: int
+    high: int
+    radius: int
 
+    @property
+    def mask(self) -> int:
+        return (1 << self.high) - (1 << self.low)
 
-def _segments(max_bits: int) -> list[tuple[int, int, int]]:
-    """(lowest bit, width, radius) of each segment.
+    @property
+    def lookups(self) -> int:
+        return sum(comb(self.high - self.low, flipped) for flipped in range(self.radius + 1))
 
-    If ``max_bits`` is even, the last segment needs radius 0 only: two flips in every other
-    segment already use up all the differences allowed.
+    def flips(self) -> list[int]:
+        bits = range(self.low, self.high)
+        return [sum(1 << bit for bit in some) for flipped in range(self.radius + 1) for some in combinations(bits, flipped)]
+
+
+def cut_segments(max_bits: int, fingerprints: int) -> list[Segment]:
+    """The segments that make the search cheapest for this many fingerprints.
+
+    Long segments are selective but need many lookups, short ones the reverse. A lookup
+    costs one step and one more for each fingerprint it meets, about ``fingerprints`` over
+    the number of values a segment can take. For ``max_bits=4`` this gives five segments for
+    thousands of fingerprints, three for millions and two of 32 bits for billions.
     """
-    count = max_bits // 2 + 1
-    edges = [BITS * n // count for n in range(count + 1)]
-    radii = [1] * (count - 1) + [max_bits % 2]
-    return [(low, high - low, radius) for low, high, radius in zip(edges, edges[1:], radii, strict=False)]
 
+    def cut(count: int) -> list[Segment]:
+        radius, wider = divmod(max_bits + 1 - count, count)
+        edges = [BITS * n // count for n in range(count + 1)]
+        return [Segment(low, high, radius + (n < wider)) for n, (low, high) in enumerate(zip(edges, edges[1:], strict=False))]
 
-def _part(value: Column, low: int, width: int) -> Column:
-    shifted = F.shiftrightunsigned(value, low)
-    return shifted if width == BITS else shifted.bitwiseAND(F.lit((1 << width) - 1))
+    def cost(segments: list[Segment]) -> float:
+        return sum(one.lookups * (1 + fingerprints / (1 << (one.high - one.low))) for one in segments)
 
+    return min((cut(count) for count in range(1, max_bits + 2)), key=cost)
 
-def _key(segment: int, part: Column) -> Column:
-    return F.struct(F.lit(segment).alias("n"), part.alias("part"))
 
+def _under(prints: DataFrame, keys: list[tuple[int, int, int]]) -> DataFrame:
+    """Each fingerprint once for each ``(segment, mask, flip)``, with the ``part`` of it found there."""
 
-def _ball(segment: int, part: Column, width: int, radius: int) -> Column:
-    """Keys of all values of one segment within ``radius`` (0 or 1) flipped bits."""
-    flips = [0, *(1 << bit for bit in range(width))] if radius else [0]
-    signed = [flip - (1 << BITS) if flip >> (BITS - 1) else flip for flip in flips]
-    return F.array(*[_key(segment, part.bitwiseXOR(F.lit(flip).cast("long"))) for flip in signed])
+    def long(bits: int) -> int:
+        return bits - (1 << BITS) if bits >> (BITS - 1) else bits
+
+    listed = F.array(
+        *[
+            F.struct(F.lit(n).alias("segment"), F.lit(long(mask)).cast("long").alias("mask"), F.lit(long(flip)).cast("long").alias("flip"))
+            for n, mask, flip in keys
+        ]
+    )
+    part = F.col("fingerprint").bitwiseXOR(F.col("flip")).bitwiseAND(F.col("mask"))
+    return prints.select("fingerprint", F.inline(listed)).select("fingerprint", "segment", part.alias("part"))

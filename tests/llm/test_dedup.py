@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderscope.llm import embedding_dedup
+from orderscope.llm import embedding_dedup, simhash_dedup
 from orderscope.llm.embedding_dedup import linked_vectors
 from orderscope.llm.exact_dedup import exact_duplicates
 from orderscope.llm.line_dedup import without_repeated_runs
-from orderscope.llm.simhash_dedup import close_fingerprints, fingerprint, simhash_duplicates
+from orderscope.llm.simhash_dedup import close_fingerprints, cut_segments, fingerprint, simhash_duplicates
 from orderscope.llm.storage import stored, without_rows
 from orderscope.session import scratch_path
 from tests.llm.corpus import TEXTS, odd_docs
@@ -55,6 +55,30 @@ def test_later_documents_are_judged_against_all_earlier_ones(spark):
     assert {row["doc_id"]: (row["keep_id"], row["kept"]) for row in later} == {8: (1, False), 9: (9, True)}
 
 
+def test_equal_digests_are_checked_against_earlier_texts(spark):
+    state = scratch_path(spark, "seen")
+
+    def first_letter(text):
+        return F.substring(text, 1, 1)
+
+    exact_duplicates(odd_docs(spark, [(1, "aa"), (2, "ab"), (3, "c")]), state, first_letter).count()
+    later = exact_duplicates(odd_docs(spark, [(4, "a b"), (5, "ac"), (6, "b"), (7, "c"), (8, "b")]), state, first_letter)
+    found = {row["doc_id"]: (row["keep_id"], row["group_size"], row["kept"]) for row in later.collect()}
+    assert found == {4: (4, 2, True), 5: (5, 1, True), 6: (6, 2, True), 7: (3, 2, False), 8: (6, 2, False)}
+
+
+def test_exact_duplicates_match_brute_force(spark):
+    chance = random.Random(2)
+    texts = [None, "", *("".join(chance.choice("ab \t\u00a0") for _ in range(chance.randint(0, 5))) for _ in range(200))]
+    groups = {}
+    for doc_id, text in enumerate(texts):
+        groups.setdefault("".join(c for c in text or "" if c not in " \t"), []).append((-len(text or ""), doc_id))
+    want = {doc_id: (min(group)[1], len(group)) for group in groups.values() for _, doc_id in group}
+    found = exact_duplicates(odd_docs(spark, list(enumerate(texts)))).collect()
+    assert {row["doc_id"]: (row["keep_id"], row["group_size"]) for row in found} == want
+    assert all(row["kept"] == (row["doc_id"] == row["keep_id"]) for row in found)
+
+
 def test_simhash_groups_of_odd_rows(spark):
     docs = odd_docs(spark)
     rows = simhash_duplicates(docs, 4, 4).collect()
@@ -66,8 +90,18 @@ def test_simhash_groups_of_odd_rows(spark):
     assert simhash_duplicates(stored(docs.where("false"), "empty"), 4, 4).count() == 0
 
 
-@pytest.mark.parametrize("bits", [0, 1, 3, 4])
-def test_close_fingerprints_are_all_found(spark, bits):
+def test_segments_get_longer_as_fingerprints_get_more():
+    cuts = [cut_segments(4, count) for count in (1000, 10**6, 10**10)]
+    assert [len(cut) for cut in cuts] == [5, 3, 2]
+    for cut in cuts:
+        assert sum(one.radius + 1 for one in cut) == 5 and sum(one.mask for one in cut) == (1 << 64) - 1
+        assert all(len(set(one.flips())) == one.lookups for one in cut)
+
+
+@pytest.mark.parametrize("bits,as_many_as", [(0, None), (1, None), (3, None), (4, None), (4, 10**6), (4, 10**10)])
+def test_close_fingerprints_are_all_found(spark, monkeypatch, bits, as_many_as):
+    if as_many_as:
+        monkeypatch.setattr(simhash_dedup, "cut_segments", lambda max_bits, _: cut_segments(max_bits, as_many_as))
     chance = random.Random(bits)
     prints = {chance.getrandbits(64) for _ in range(20)}
     for one in list(prints):
