@@ -11,6 +11,10 @@ from orderscope.llm.storage import located, session_settings, stored
 from orderscope.session import scratch_path
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: Bits of the filter that tells which digests may repeat: 8 MB.
+FILTER_BITS = 1 << 26
+#: Bits that Spark's bitmap functions keep in one row.
+BITMAP_BITS = 1 << 15
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,7 +42,8 @@ def exact_duplicates(
     Equal digests are not trusted: the full texts behind each digest seen more than once are
     compared, and different texts that share one are grouped by the texts themselves. Texts
     of earlier calls are read again at their stored places, so the Parquet files they came
-    from must still be there. Texts whose digest is new are never moved.
+    from must still be there. Texts whose digest is new stay where they are, but for the few
+    that a filter of fixed size takes for repeated ones.
 
     NULL text counts as empty, so NULL, empty and blank texts form one group. An empty
     table gives an empty result. Other columns are ignored.
@@ -55,7 +60,7 @@ def exact_duplicates(
 
     repeated = seen.where("group_size > 1").select("digest")
     hits = stored(repeated.join(arrived, "digest", "left_semi"), "repeated-digests")
-    compared = texts.join(hits, "digest", "left_semi").withColumn("new", F.lit(True))
+    compared = _perhaps_among(texts, hits).withColumn("new", F.lit(True))
     if kept_state:
         compared = compared.unionByName(_earlier_texts(arrived, hits, state, digest).withColumn("new", F.lit(False)))
     # Distinct texts are counted after map-side combining, so copies never travel together.
@@ -77,6 +82,20 @@ def _described(texts: DataFrame, digest: Callable[[Column], Column]) -> DataFram
     return texts.select(digest(content).alias("digest"), "doc_id", length.alias("length"), "file", "row", content.alias("content"))
 
 
+def _perhaps_among(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """All ``texts`` whose digest is among ``digests``, and a few others.
+
+    The digests are hashed to bits of a bitmap. Its size doesn't depend on their number, so
+    it can always be broadcast, and no text is shuffled to be looked up.
+    """
+    bit = F.pmod(F.xxhash64("digest"), F.lit(FILTER_BITS))
+    row, place = F.floor(bit / BITMAP_BITS), (bit % BITMAP_BITS).cast("int")
+    bitmap = digests.groupBy(row.alias("bitmap_row")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.join(F.broadcast(bitmap), row == F.col("bitmap_row")).where(F.getbit(byte, place % 8) == 1)
+    return found.drop("bitmap_row", "bits")
+
+
 def _earlier_texts(arrived: DataFrame, hits: DataFrame, state: str, digest: Callable[[Column], Column]) -> DataFrame:
     """The documents of earlier calls behind ``hits``, read at the places noted when they arrived."""
     spark = arrived.sparkSession

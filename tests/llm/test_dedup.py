@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderscope.llm import embedding_dedup, simhash_dedup
 from orderscope.llm.embedding_dedup import linked_vectors
-from orderscope.llm.exact_dedup import exact_duplicates
+from orderscope.llm.exact_dedup import _perhaps_among, exact_duplicates
 from orderscope.llm.line_dedup import without_repeated_runs
 from orderscope.llm.simhash_dedup import close_fingerprints, cut_segments, fingerprint, simhash_duplicates
 from orderscope.llm.storage import stored, without_rows
@@ -67,6 +67,13 @@ def test_equal_digests_are_checked_against_earlier_texts(spark):
     assert found == {4: (4, 2, True), 5: (5, 1, True), 6: (6, 2, True), 7: (3, 2, False), 8: (6, 2, False)}
 
 
+def test_the_filter_of_repeated_digests_misses_none_and_adds_few(spark):
+    digests = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"), "id")
+    found = _perhaps_among(digests, digests.where("id % 10 = 0").select("digest"))
+    assert found.columns == digests.columns
+    assert found.where("id % 10 = 0").count() == 2000 and found.count() < 2020
+
+
 def test_exact_duplicates_match_brute_force(spark):
     chance = random.Random(2)
     texts = [None, "", *("".join(chance.choice("ab \t\u00a0") for _ in range(chance.randint(0, 5))) for _ in range(200))]
