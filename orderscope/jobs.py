@@ -14,8 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.plans import (
+    cube,
     customers,
     forecast,
+    history,
     kpis,
     maintenance,
     markets,
@@ -60,14 +62,26 @@ def conform_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, typed, "conformed_feed")
 
 
+def _published(spark: SparkSession, lines: DataFrame, name: str, folder: str) -> DataFrame:
+    """``lines`` as the application's own table, of which a later run writes only the months that changed."""
+    path = output_path(spark, name, folder)
+    publishing.publish_changed_months(lines, path)
+    return publishing.published_lines(spark, path)
+
+
 def load_order_feed_incremental(spark: SparkSession, folder: str) -> DataFrame:
     loaded = maintenance.upsert_feed(_lines(spark, folder), tables.order_feed(spark, folder))
-    return _stored(spark, loaded, "order_lines_loaded")
+    return _published(spark, loaded, "order_lines_loaded", folder)
 
 
 def apply_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
     corrected = maintenance.apply_line_corrections(_lines(spark, folder), tables.line_corrections(spark, folder))
-    return _stored(spark, corrected, "order_lines_corrected")
+    return _published(spark, corrected, "order_lines_corrected", folder)
+
+
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    feed, corrections = tables.order_feed(spark, folder), tables.line_corrections(spark, folder)
+    return _stored(spark, history.order_line_history(_lines(spark, folder), feed, corrections), "order_line_history")
 
 
 def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +109,16 @@ def dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_tables(_lines(spark, folder), output_path(spark, "dashboard", folder))
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    path = output_path(spark, "dashboard_cube", folder)
+    replace_table(cube.dashboard_cube(_lines(spark, folder)), path)
+    return read_table(spark, path)
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return history.revenue_restatement(_lines(spark, folder), tables.line_corrections(spark, folder))
+
+
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.analysis_report(_lines(spark, folder), output_path(spark, "analysis_report", folder))
 

@@ -18,6 +18,8 @@ _MODULES = [
     "orderscope.plans.sketches",
     "orderscope.plans.maintenance",
     "orderscope.plans.publishing",
+    "orderscope.plans.history",
+    "orderscope.plans.cube",
     "orderscope.plans.recommendations",
     "orderscope.plans.standardize",
     "orderscope.plans.star_schema",
