@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.plans import (
+    completion,
     cube,
     customers,
     forecast,
@@ -135,6 +136,10 @@ def standardize_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, standardize.standardize_order_lines(_lines(spark, folder)), "order_lines_standardized")
 
 
+def fill_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, completion.fill_missing_fields(_lines(spark, folder)), "order_lines_filled")
+
+
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return star_schema.build_star_schema(_lines(spark, folder), output_path(spark, "star_schema", folder))
 

@@ -20,6 +20,7 @@ _MODULES = [
     "orderscope.plans.publishing",
     "orderscope.plans.history",
     "orderscope.plans.cube",
+    "orderscope.plans.completion",
     "orderscope.plans.recommendations",
     "orderscope.plans.standardize",
     "orderscope.plans.star_schema",
