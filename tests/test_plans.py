@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderscope import jobs
 from orderscope.operators.ranking import positioned
 from orderscope.operators.selection import in_range
-from orderscope.plans import products, quality
+from orderscope.plans import cube, products, quality
 from orderscope.sources import tables
 
 
@@ -76,3 +76,8 @@ def test_running_sums_keep_one_range_to_a_task(spark, small):
     sales = tables.order_lines(spark, small).groupBy("product_id").agg(F.sum("sales").alias("total"))
     plan = _plan(positioned(sales, [F.desc("total"), F.asc("product_id")], running=["total"], num_partitions=7))
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_cube_does_not_shuffle_a_line_once_per_slice(spark, small):
+    plan = _plan(cube.dashboard_cube(tables.order_lines(spark, small)))
+    assert "Expand" not in plan
