@@ -45,12 +45,16 @@ class BoostedTrees(NamedTuple):
 
 
 def fitted_trees(examples: DataFrame, trees: int = 20, depth: int = 3) -> BoostedTrees:
-    """Fit trees to ``examples(features array<double>, label double)``, which must hold both labels."""
+    """Fit trees to ``examples(features array<double>, label double)``, which must hold both labels.
+
+    A column ``weight`` may tell how many examples a row stands for.
+    """
     spark = examples.sparkSession
-    vectors = stored(examples.select("features", "label"), "tree-examples")
-    vectors = vectors.select(array_to_vector("features").alias("features"), "label")
+    weight = [name for name in examples.columns if name == "weight"]
+    vectors = stored(examples.select("features", "label", *weight), "tree-examples")
+    vectors = vectors.select(array_to_vector("features").alias("features"), "label", *weight)
     path = scratch_path(spark, "boosted-trees")
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(vectors)
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol=weight[0] if weight else None).fit(vectors)
     model.save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").orderBy("treeID", "id")
     nodes = nodes.select(

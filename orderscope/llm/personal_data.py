@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -210,44 +211,49 @@ class Covered:
         self.ends.insert(at, span.end)
 
 
-def fitted_spans(docs: DataFrame, max_docs: int = 20_000, max_examples: int = 100_000, precision: float = 0.99) -> SpanModel | None:
-    """Learn from up to about ``max_docs`` documents, chosen by a hash of their id, what else is personal data.
+#: Thresholds are multiples of one part in so many.
+CHANCE_STEPS = 10_000
+
+
+def fitted_spans(docs: DataFrame, precision: float = 0.99) -> SpanModel | None:
+    """Learn from all documents what else is personal data.
 
     No document is labelled, so examples are made from the fixed formats: each match is
     rewritten where it stands in forms that those formats miss (true), and in the same forms
-    with wrong check digits, parts or grouping (false). Four fifths of the examples fit the
-    trees; on the rest each kind gets the lowest threshold with at least ``precision``.
+    with wrong check digits, parts or grouping (false). Equal examples are kept once, with
+    their number as weight. Four fifths of the examples fit the trees; on the rest each kind
+    gets the lowest threshold with at least ``precision``.
 
     None if there is too little to learn from; then only the fixed formats count.
     """
-    share = min(1.0, max_docs / max(1, docs.count()))
-    keep = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
+    example = ["features", "label", "kind", "part"]
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [row for text in batch["text"] for row in _made_examples(text or "")]
-            yield pd.DataFrame(rows, columns=["features", "label", "kind", "part"])
-
-    schema = "features array<double>, label double, kind int, part int"
-    made = docs.where(keep).select("text").mapInPandas(examples, schema)
-    # Beyond the bound an order decides which examples count, so that every run learns the same.
-    order = [F.xxhash64("features"), "features", "label", "kind", "part"]
-    made = stored(made.orderBy(*order).limit(max_examples), "span-examples")
-    fit_on, rest = made.where("part > 0"), made.where("part = 0").toPandas()
-    if fit_on.select("label").distinct().count() < 2 or rest.empty:
+            found = Counter((tuple(features), *others) for text in batch["text"] for features, *others in _made_examples(text or ""))
+            yield pd.DataFrame([(*row, float(count)) for row, count in found.items()], columns=[*example, "weight"])
+
+    made = docs.select("text").mapInPandas(examples, "features array<double>, label double, kind int, part int, weight double")
+    made = stored(made.groupBy(*example).agg(F.sum("weight").alias("weight")), "span-examples")
+    fit_on, rest = made.where("part > 0"), made.where("part = 0")
+    if fit_on.select("label").distinct().count() < 2 or rest.isEmpty():
         return None
     trees = fitted_trees(fit_on, depth=5)
-    chances = trees.probability(np.stack(rest["features"]))
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                steps = np.floor(trees.probability(np.stack(batch["features"])) * CHANCE_STEPS).astype(int)
+                yield pd.DataFrame({"kind": batch["kind"], "step": steps, "right": batch["label"] * batch["weight"], "all": batch["weight"]})
+
+    steps = rest.mapInPandas(judged, "kind int, step int, right double, all double").groupBy("kind", "step")
+    # At most one row per kind and step.
+    steps = steps.agg(F.sum("right").alias("right"), F.sum("all").alias("all")).toPandas().sort_values("step", ascending=False)
     thresholds = np.full(len(KINDS), np.inf)
-    for kind in range(len(KINDS)):
-        own = rest["kind"].to_numpy() == kind
-        order = np.argsort(-chances[own], kind="stable")
-        right = rest["label"].to_numpy()[own][order]
-        chance = chances[own][order]
-        last_of_equals = np.append(chance[1:] != chance[:-1], True) if len(chance) else np.zeros(0, dtype=bool)
-        good = np.flatnonzero((np.cumsum(right) >= precision * np.arange(1, len(right) + 1)) & last_of_equals)
+    for kind, own in steps.groupby("kind"):
+        good = own["step"][own["right"].cumsum() >= precision * own["all"].cumsum()]
         if len(good):
-            thresholds[kind] = max(0.5, chance[good[-1]])
+            thresholds[kind] = max(0.5, good.iloc[-1] / CHANCE_STEPS)
     return SpanModel(trees, thresholds)
 
 

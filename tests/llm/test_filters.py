@@ -89,6 +89,15 @@ def test_other_forms_are_learned_from_the_fixed_ones(spark):
     assert personal_data.fitted_spans(odd_docs(spark)) is None
 
 
+def test_rare_addresses_among_many_documents_are_learned_from(spark):
+    # Invented addresses in one document of 4,000.
+    rare = F.concat(F.lit("write to u"), "id", F.lit(".bell@mail.example.com now"))
+    docs = spark.range(400_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4000 == 0, rare).otherwise("words").alias("text"))
+    model = personal_data.fitted_spans(docs)
+    text = "write to jo.doe (at) mail (dot) example (dot) com"
+    assert model is not None and [text[span.start : span.end] for span in model.accepted(text, [])] == [text[9:]]
+
+
 def test_numbers_next_to_each_other_are_told_apart(spark):
     chance = random.Random(5)
 
