@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 from orderscope.session import scratch_path
 
 
-def join_lookup(large: DataFrame, lookup: DataFrame, on: Sequence[str] | str | Column, how: str = "inner") -> DataFrame:
+def join_lookup(
+    large: DataFrame, lookup: DataFrame, on: Sequence[str] | str | Column, how: str = "inner", broadcast_rows: int = 0
+) -> DataFrame:
     """Join ``large`` with an aggregated ``lookup``.
 
     The lookup is written to the shared folder first, so it is computed once and Spark knows
     its size in bytes: it broadcasts a small one and otherwise shuffles both sides, where
-    adaptive execution splits a key (or NULL) that holds many rows of ``large``.
+    adaptive execution splits a key (or NULL) that holds many rows of ``large``. A lookup of
+    narrow rows may be broadcast up to ``broadcast_rows`` of them, whatever Spark's own limit.
     """
     path = scratch_path(large.sparkSession, "lookup")
     lookup.write.parquet(path)
-    return large.join(large.sparkSession.read.schema(lookup.schema).parquet(path), on, how)
+    stored = large.sparkSession.read.schema(lookup.schema).parquet(path)
+    if broadcast_rows and stored.count() <= broadcast_rows:
+        stored = F.broadcast(stored)
+    return large.join(stored, on, how)
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

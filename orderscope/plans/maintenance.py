@@ -29,9 +29,21 @@ from orderscope.operators.joins import ids_present, join_lookup
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
 
 
+#: So many hashes take some 200 MB in each executor.
+BROADCAST_HASHES = 4_000_000
+
+
 def dedup_order_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct full row (all 18 columns, NULL equal to NULL)."""
-    return lines.select(*ORDER_LINE_COLUMNS).distinct()
+    """One row per distinct full row (all 18 columns, NULL equal to NULL).
+
+    Equal rows have equal hashes, so only rows whose hash repeats are compared in full; all
+    others stay where they are.
+    """
+    hashed = lines.select(*ORDER_LINE_COLUMNS, F.xxhash64(*ORDER_LINE_COLUMNS).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_copies")).where("_copies > 1").select(F.col("_hash").alias("_repeated"))
+    marked = join_lookup(hashed, repeated, F.col("_hash") == F.col("_repeated"), "left", BROADCAST_HASHES)
+    single, several = [marked.where(which).select(*ORDER_LINE_COLUMNS) for which in ("_repeated IS NULL", "_repeated IS NOT NULL")]
+    return single.unionByName(several.distinct())
 
 
 DEDUP_ORDER_LINES_SQL = f"SELECT DISTINCT {', '.join(ORDER_LINE_COLUMNS)} FROM order_lines"
