@@ -51,10 +51,12 @@ def fitted_trees(examples: DataFrame, trees: int = 20, depth: int = 3) -> Booste
     """
     spark = examples.sparkSession
     weight = [name for name in examples.columns if name == "weight"]
+    # Passing None explicitly would make the fit fail.
+    weighted = {"weightCol": name for name in weight}
     vectors = stored(examples.select("features", "label", *weight), "tree-examples")
     vectors = vectors.select(array_to_vector("features").alias("features"), "label", *weight)
     path = scratch_path(spark, "boosted-trees")
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol=weight[0] if weight else None).fit(vectors)
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, **weighted).fit(vectors)
     model.save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").orderBy("treeID", "id")
     nodes = nodes.select(

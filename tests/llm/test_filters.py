@@ -5,10 +5,12 @@ import random
 import re
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orderscope.llm import personal_data, toxicity, url_filter
+from orderscope.llm.boosted_trees import fitted_trees
 from orderscope.llm.storage import stored
 from tests.llm.corpus import TEXTS, odd_docs
 
@@ -40,6 +42,13 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(odd) == len(TEXTS) and all(0 <= row["score"] <= 1 for row in odd)
 
 
+def test_trees_are_fitted_with_and_without_weights(spark):
+    examples = spark.createDataFrame([([float(n)], float(n > 5)) for n in range(10)], "features array<double>, label double")
+    for table in (examples, examples.withColumn("weight", F.lit(1.0))):
+        found = fitted_trees(table, trees=2, depth=1).probability(np.array([[1.0], [9.0]]))
+        assert found[0] < 0.5 < found[1]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(None, 1), (1, None), (2, 5)]])
 def test_toxicity_without_examples_of_both_labels(spark, labels):
     table = spark.createDataFrame(labels, "doc_id long, toxic int")
