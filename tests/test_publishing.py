@@ -11,6 +11,7 @@ from orderscope.plans import publishing, recommendations, standardize, star_sche
 from orderscope.session import scratch_path
 from orderscope.sources.schema import CORRECTION_SCHEMA, FEED_SCHEMA, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
 from orderscope.sources.sinks import read_table
+from orderscope.sources.tables import order_lines
 from tests.edge_rows import edge_lines
 
 
@@ -127,3 +128,15 @@ def test_recommendations_worked_by_hand(spark, n):
     found = [tuple(row) for row in recommendations.product_recommendations(lines, n).collect()]
     ab, bc = Decimal("0.500000000"), Decimal("0.333333333")  # 2 of 4 orders, 1 of 3
     assert found == [("U", "C", bc, 1), ("V", "C", bc, 1), ("W", "A", ab, 1), ("X", "B", bc, 1)]
+
+
+def test_recommendations_are_the_same_however_customers_are_dealt(spark, small, monkeypatch):
+    lines = order_lines(spark, small)
+    expected = recommendations.product_recommendations(lines).collect()
+    monkeypatch.setattr(recommendations, "WIDE_CUSTOMER", 20)
+    monkeypatch.setattr(recommendations, "BLOCK_ROWS", 100)
+    assert expected and recommendations.product_recommendations(lines).collect() == expected
+
+
+def test_recommendations_for_no_lines(spark):
+    assert recommendations.product_recommendations(edge_lines(spark).limit(0)).count() == 0
