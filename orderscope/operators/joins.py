@@ -28,6 +28,23 @@ def join_lookup(
     return large.join(stored, on, how)
 
 
+#: So many blocks of ids take some 250 MB in each executor.
+BROADCAST_BLOCKS = 4_000_000
+
+
+def with_presence(large: DataFrame, ids: DataFrame, column: str, flag: str) -> DataFrame:
+    """``large`` plus the boolean ``flag``: whether its whole number ``column`` occurs in ``ids[column]``.
+
+    64 neighbouring ids share one row of the lookup, a bit each, so it can be broadcast, and the
+    rows of ``large`` stay where they are, even if there are very many ids.
+    """
+    place = F.col(column).bitwiseAND(63).cast("int")
+    blocks = ids.where(F.col(column).isNotNull()).groupBy(F.shiftright(column, 6).alias("_block"))
+    blocks = blocks.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("_bits"))
+    marked = join_lookup(large, blocks, F.shiftright(column, 6) == F.col("_block"), "left", BROADCAST_BLOCKS)
+    return marked.withColumn(flag, F.coalesce(F.getbit("_bits", place) == 1, F.lit(False))).drop("_block", "_bits")
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate (a global ``agg``) to every row.
 

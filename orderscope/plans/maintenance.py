@@ -25,7 +25,7 @@ from orderscope.sources.feed import (
     parse_whole_number,
 )
 from orderscope.functions import money
-from orderscope.operators.joins import ids_present, join_lookup
+from orderscope.operators.joins import ids_present, join_lookup, with_presence
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
 
 
@@ -81,17 +81,16 @@ def apply_line_corrections(lines: DataFrame, corrections: DataFrame, received: s
     """Order lines with each row_id's latest correction applied.
 
     A delete removes every stored copy of the row_id; an update replaces
-    sales, ship_date and ship_mode where the correction gives a value. The
-    lines meet the corrections in one left join on row_id (a near-unique key,
-    so no skew); lines without a correction pass through unchanged. The
-    corrections are broadcast when their count allows, so the line table is
-    not shuffled for a small change set.
+    sales, ship_date and ship_mode where the correction gives a value. Only
+    lines that have a correction are joined with it, on row_id (a near-unique
+    key, so no skew); all others pass through unchanged and are not shuffled.
 
     ``received`` may name a column that tells when a line was received: a correction
     made at or before that time was already known and changes nothing.
     """
     latest = latest_corrections(corrections)
-    joined = join_lookup(lines, latest, F.col("row_id") == F.col("_row_id"), "left")
+    marked = with_presence(lines, corrections.select("row_id"), "row_id", "_corrected")
+    joined = join_lookup(marked.where("_corrected"), latest, F.col("row_id") == F.col("_row_id"))
     if received:
         known = F.coalesce(F.col("_changed_at") <= F.col(received), F.lit(False))
         joined = joined.withColumn("_kind", F.when(~known, F.col("_kind")))
@@ -103,7 +102,7 @@ def apply_line_corrections(lines: DataFrame, corrections: DataFrame, received: s
         else F.col(c)
         for c in ORDER_LINE_COLUMNS
     ]
-    return kept.select(*out)
+    return marked.where("NOT _corrected").select(*ORDER_LINE_COLUMNS).unionByName(kept.select(*out))
 
 
 APPLY_LINE_CORRECTIONS_SQL = f"""
@@ -136,11 +135,10 @@ def upsert_feed(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """The order-line table after loading the raw feed: the latest feed line
     of each row_id replaces every stored copy of that row_id, new row_ids are
     added, all other lines stay as stored. Loading the same feed into the
-    result again returns the result unchanged. The incoming ids are
-    broadcast when their count allows, so the stored lines are not shuffled."""
+    result again returns the result unchanged. Only a compact set of the
+    incoming ids is compared with the stored lines, which are not shuffled."""
     incoming = latest_feed_lines(conform_order_feed(feed)).checkpoint(eager=True)
-    replaced = incoming.select(F.col("row_id").alias("_row_id"))
-    untouched = join_lookup(lines, replaced, F.col("row_id") == F.col("_row_id"), "left_anti")
+    untouched = with_presence(lines, incoming.select("row_id"), "row_id", "_replaced").where("NOT _replaced")
     return untouched.select(*ORDER_LINE_COLUMNS).unionByName(incoming)
 
 

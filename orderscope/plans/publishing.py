@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from orderscope.functions.sqltext import sql_columns
-from orderscope.operators.joins import join_lookup
+from orderscope.operators.joins import with_presence
 from orderscope.plans.maintenance import (
     MAX_ROWS_PER_FILE,
     apply_line_corrections,
@@ -42,8 +42,7 @@ def current_lines(lines: DataFrame, feed: DataFrame, corrections: DataFrame) ->
     path = scratch_path(lines.sparkSession, "incoming-lines")
     latest_feed_lines(conform_order_feed(feed), keep=["received_at"]).write.parquet(path)
     incoming = lines.sparkSession.read.parquet(path)
-    replaced = incoming.select(F.col("row_id").alias("_loaded"))
-    untouched = join_lookup(lines, replaced, F.col("row_id") == F.col("_loaded"), "left_anti")
+    untouched = with_presence(lines, incoming.select("row_id"), "row_id", "_replaced").where("NOT _replaced").drop("_replaced")
     loaded = untouched.withColumn("received_at", F.lit(None).cast("timestamp")).unionByName(incoming)
     return dedup_order_lines(apply_line_corrections(loaded, corrections, received="received_at"))
 

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from orderscope.functions import round_ratio
-from orderscope.operators.joins import join_lookup
+from orderscope.operators.joins import join_lookup, with_presence
 from orderscope.operators.ranking import positioned, tile_of, top_n_per_group
 from orderscope.operators.selection import kth_smallest
 
@@ -113,3 +113,11 @@ def test_lookup_join_keeps_rows_with_null_keys(spark):
     kept = join_lookup(big, small, on, "left")
     assert kept.columns == ["k", "v", "lk", "w"]
     assert kept.where("k IS NULL").count() == 300
+
+
+def test_presence_of_ids_with_their_neighbours_missing(spark):
+    ids = [None, -65, -64, -1, 0, 63, 64, 130, 130, 2**62]
+    near = {n for i in ids if i is not None for n in (i - 1, i, i + 1)}
+    table = spark.createDataFrame([(n,) for n in [None, *near]], "row_id long")
+    marked = with_presence(table, spark.createDataFrame([(i,) for i in ids], "row_id long"), "row_id", "there")
+    assert {row["row_id"]: row["there"] for row in marked.collect()} == {None: False} | {n: n in ids for n in near}
