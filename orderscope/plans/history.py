@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions import money, month_start, percent_of
 from orderscope.functions.sqltext import sql_money, sql_ratio
-from orderscope.operators.joins import join_lookup
+from orderscope.operators.joins import join_lookup, with_presence
 from orderscope.plans.maintenance import dedup_order_lines, latest_corrections
 from orderscope.sources.feed import conform_order_feed
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
@@ -29,13 +29,12 @@ def order_line_history(lines: DataFrame, feed: DataFrame, corrections: DataFrame
     part in the ordering by time.
     """
     received = conform_order_feed(feed).where(F.col("row_id").isNotNull())
-    changed = received.select("row_id").union(corrections.select("row_id")).distinct()
-    changed = changed.select(F.col("row_id").alias("_changed"))
-    marked = join_lookup(lines.select(*ORDER_LINE_COLUMNS), changed, F.col("row_id") == F.col("_changed"), "left")
+    changed = received.select("row_id").union(corrections.select("row_id"))
+    marked = with_presence(lines.select(*ORDER_LINE_COLUMNS), changed, "row_id", "_changed")
     never = F.lit(None).cast("timestamp")
-    untouched = dedup_order_lines(marked.where("_changed IS NULL")).select("*", never.alias("valid_from"), never.alias("valid_to"))
+    untouched = dedup_order_lines(marked.where("NOT _changed")).select("*", never.alias("valid_from"), never.alias("valid_to"))
 
-    stored = marked.where("_changed IS NOT NULL").withColumns({"received_at": never, "source_file": F.lit(None).cast("string")})
+    stored = marked.where("_changed").withColumns({"received_at": never, "source_file": F.lit(None).cast("string")})
     receipts = stored.drop("_changed").unionByName(received).select(
         "row_id", F.col("received_at").alias("at"), F.struct("received_at", "source_file", *_OTHERS).alias("line")
     )

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderscope import jobs
-from orderscope.plans import maintenance, reports
-from orderscope.session import scratch_path
+from orderscope.plans import history, maintenance, reports
+from orderscope.session import scratch_path, session_settings
 from orderscope.sources import tables
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
 from orderscope.sources.sinks import read_table
@@ -83,3 +83,12 @@ def test_order_lines_are_read_by_table_name(spark, small):
     lines.withColumn("loaded_by", F.lit("x")).createOrReplaceTempView("stored_order_lines")
     named = tables.scan_order_lines(spark, "stored_order_lines")
     assert named.schema == lines.schema and named.exceptAll(lines).isEmpty() and named.count() == lines.count()
+
+
+def test_stored_lines_are_not_shuffled_for_many_changes(spark, small, capsys):
+    lines, feed, corrections = [read(spark, small) for read in (tables.order_lines, tables.order_feed, tables.line_corrections)]
+    with session_settings(spark, spark__sql__autoBroadcastJoinThreshold="-1"):
+        maintenance.upsert_feed(lines, feed).explain()
+        history.order_line_history(lines, feed, corrections).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("BroadcastHashJoin") >= 2 and "SortMergeJoin [row_id" not in plans and "SortMergeJoin [_block" not in plans
