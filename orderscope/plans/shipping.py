@@ -129,11 +129,14 @@ GROUP BY 1
 
 
 def split_shipments(lines: DataFrame) -> DataFrame:
-    """Orders shipped on more than one date or by more than one mode."""
+    """Orders shipped on more than one date or by more than one mode.
+
+    An order has few dates and modes, so they are kept as sets, and every line is taken once.
+    """
     orders = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("ship_date").alias("ship_dates"),
-        F.count_distinct("ship_mode").alias("ship_modes"),
+        F.size(F.collect_set("ship_date")).cast("bigint").alias("ship_dates"),
+        F.size(F.collect_set("ship_mode")).cast("bigint").alias("ship_modes"),
         F.min("ship_date").alias("first_ship_date"),
         F.max("ship_date").alias("last_ship_date"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderscope import jobs
 from orderscope.operators.ranking import positioned
 from orderscope.operators.selection import in_range
-from orderscope.plans import cube, maintenance, products, quality
+from orderscope.plans import cube, maintenance, products, quality, shipping
 from orderscope.sources import tables
 
 
@@ -87,3 +87,7 @@ def test_dedup_leaves_single_lines_where_they_are(spark, small):
     plan = maintenance.dedup_order_lines(tables.order_lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     single, several = plan.split("Aggregate")[0], plan.split("Aggregate")[1:]
     assert "Union" in single and "isnull(_repeated" in single and len(several) == 1
+
+
+def test_split_shipments_take_each_line_once(spark, small):
+    assert "Expand" not in _plan(shipping.split_shipments(tables.order_lines(spark, small)))
