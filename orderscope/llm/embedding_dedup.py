@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.components import connected_components
-from orderscope.llm.storage import session_settings, stored
+from orderscope.llm.storage import stored
+from orderscope.session import session_settings
 
 #: Cosines worked out at once.
 STRIP_PAIRS = 1 << 22

@@ -1,10 +1,7 @@
-"""Intermediate tables in the cluster's shared folder, and settings for the length of a block."""
+"""Intermediate tables in the cluster's shared folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderscope.session import scratch_path
@@ -32,20 +29,3 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     place = docs.metadataColumn("_metadata")
     here = (place["file_path"] == dropped["file"]) & (place["row_index"] == dropped["row"])
     return docs.join(dropped.select("file", "row"), here, "left_anti")
-
-
-@contextmanager
-def session_settings(spark: SparkSession, **settings: str) -> Iterator[None]:
-    """Set session options, written with ``__`` for each dot, and put the earlier values back."""
-    names = {key.replace("__", "."): value for key, value in settings.items()}
-    before = {name: spark.conf.get(name, None) for name in names}
-    for name, value in names.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

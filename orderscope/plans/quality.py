@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 from orderscope.functions import mean_of, money, shipping_days
 from orderscope.functions.sqltext import sql_money, sql_ratio
 from orderscope.operators.joins import attach_scalars, ids_present, join_lookup
+from orderscope.session import session_settings
 from orderscope.sources.schema import DIMENSION_COLUMNS, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
 
 _AUDITED = [
@@ -372,10 +373,12 @@ def write_checked_lines(lines: DataFrame, path: str) -> None:
     """Write every line once, clean and failing lines in folders of their own.
 
     One pass over the lines writes both; :func:`clean_lines` and
-    :func:`quarantined_lines` read only their own folder.
+    :func:`quarantined_lines` read only their own folder. Each task keeps a file open in
+    either folder, so it needs not sort its lines by folder first.
     """
     checked = with_failure_reasons(lines).withColumn("quarantined", F.size("reasons") > 0)
-    checked.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    with session_settings(lines.sparkSession, spark__sql__maxConcurrentOutputFileWriters="2"):
+        checked.write.mode("overwrite").partitionBy("quarantined").parquet(path)
 
 
 def _checked_lines(spark: SparkSession, path: str) -> DataFrame:
