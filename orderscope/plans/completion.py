@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.operators.joins import join_lookup
+from orderscope.session import scratch_path
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
 
+#: So many keys take some 400 MB in each executor.
+BROADCAST_KEYS = 4_000_000
+
 #: What each key tells about its lines. Later steps use the values that earlier ones filled.
 STEPS = [
     ("order_id", ["order_date", "customer_id", "country", "city", "state", "postal_code"]),
@@ -26,30 +32,40 @@ def fill_missing_fields(lines: DataFrame) -> DataFrame:
     nothing.
     """
     rows = lines.select(*ORDER_LINE_COLUMNS, F.array().cast("array<string>").alias("filled_columns"))
-    for key, columns in STEPS:
+    for n, (key, columns) in enumerate(STEPS):
+        if n:
+            # Each step reads the lines several times.
+            path = scratch_path(lines.sparkSession, "filled-lines")
+            rows.write.parquet(path)
+            rows = lines.sparkSession.read.schema(rows.schema).parquet(path)
         rows = _filled(rows, key, columns)
     names = F.array(*[F.lit(c) for c in ORDER_LINE_COLUMNS])
     return rows.withColumn("filled_columns", F.array_intersect(names, "filled_columns"))
 
 
 def _filled(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    known = _known_values(rows, key, columns).withColumnRenamed(key, "_key")
-    joined = join_lookup(rows, known, F.col(key) == F.col("_key"), "left")
+    """``rows`` with NULLs in ``columns`` filled; only lines that lack a value are joined."""
+    lacking = F.col(key).isNotNull() & reduce(Column.__or__, [F.col(c).isNull() for c in columns])
+    known = _known_values(rows, key, columns, lacking).withColumnRenamed(key, "_key")
+    joined = join_lookup(rows.where(lacking), known, F.col(key) == F.col("_key"), "left")
     values = {c: F.col("_known")[c].cast(rows.schema[c].dataType) for c in columns}
     filled = [F.when(F.col(c).isNull() & values[c].isNotNull(), c) for c in columns]
-    return joined.select(
+    return rows.where(~lacking).unionByName(joined.select(
         *[F.coalesce(c, values[c]).alias(c) if c in columns else c for c in ORDER_LINE_COLUMNS],
         F.concat("filled_columns", F.array_compact(F.array(*filled))).alias("filled_columns"),
-    )
+    ))
 
 
-def _known_values(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def _known_values(rows: DataFrame, key: str, columns: list[str], lacking: Column) -> DataFrame:
     """``(key, _known)``: a map from column to value, for keys that lack a value they could have.
 
-    Lines are counted per combination of values first, so a customer with a large share of
-    all lines is a few rows by the time its lines come together.
+    Only lines whose key has a ``lacking`` line are looked at. They are counted per combination
+    of values first, so a customer with a large share of all lines is a few rows by the time its
+    lines come together.
     """
-    once = rows.where(F.col(key).isNotNull()).select("row_id", key, *columns).distinct()
+    keys = rows.where(lacking).select(F.col(key).alias("_lacking")).distinct()
+    asked = join_lookup(rows.select("row_id", key, *columns), keys, F.col(key) == F.col("_lacking"), "left_semi", BROADCAST_KEYS)
+    once = asked.distinct()
     combinations = once.groupBy(key, *columns).agg(F.count("*").alias("lines"))
     listed = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
     counts = combinations.select(key, "lines", F.inline(listed)).groupBy(key, "column", "value").agg(F.sum("lines").alias("lines"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderscope import jobs
 from orderscope.operators.ranking import positioned
 from orderscope.operators.selection import in_range
-from orderscope.plans import cube, maintenance, products, quality, shipping
+from orderscope.plans import completion, cube, maintenance, products, quality, shipping
 from orderscope.sources import tables
 
 
@@ -91,3 +91,8 @@ def test_dedup_leaves_single_lines_where_they_are(spark, small):
 
 def test_split_shipments_take_each_line_once(spark, small):
     assert "Expand" not in _plan(shipping.split_shipments(tables.order_lines(spark, small)))
+
+
+def test_lines_that_lack_nothing_are_not_joined(spark, small):
+    plan = _plan(completion.fill_missing_fields(tables.order_lines(spark, small)))
+    assert "Union" in plan and plan.count("Join") == 1
