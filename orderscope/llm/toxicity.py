@@ -141,7 +141,9 @@ def _lexicons(examples: DataFrame, most_terms: int) -> list[dict[str, float]]:
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                yield pd.DataFrame({"term": list(terms(row.text)), "fold": row.fold, "label": row.label})
+                # Arrow doesn't take an empty column of text.
+                if found := terms(row.text):
+                    yield pd.DataFrame({"term": list(found), "fold": row.fold, "label": row.label})
 
     seen = examples.mapInPandas(listed, "term string, fold int, label double").groupBy("term")
     of_fold = [F.col("fold") != fold for fold in range(FOLDS)] + [F.lit(True)]

@@ -49,6 +49,14 @@ def test_trees_are_fitted_with_and_without_weights(spark):
         assert found[0] < 0.5 < found[1]
 
 
+def test_toxicity_learns_beside_labelled_texts_without_words(spark):
+    docs, labels = _labelled(spark, 60)
+    empty = spark.createDataFrame([(1000, None), (1001, ""), (1002, "...")], "doc_id long, text string")
+    more = spark.createDataFrame([(1000, 0), (1001, 0), (1002, 0)], "doc_id long, toxic int")
+    model = toxicity.fitted_model(docs.select("doc_id", "text").union(empty), labels.union(more))
+    assert model.trees
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(None, 1), (1, None), (2, 5)]])
 def test_toxicity_without_examples_of_both_labels(spark, labels):
     table = spark.createDataFrame(labels, "doc_id long, toxic int")
