@@ -57,9 +57,10 @@ def exact_duplicates(
     _remember(arrived, state)
     seen = spark.read.format("statestore").load(f"{state}/checkpoint")
     seen = seen.select("key.digest", "value.*").toDF("digest", "group_size", "best")
+    # Each reading opens the state of every partition, so it is read once.
+    seen = stored(seen.where("group_size > 1"), "repeated-texts")
 
-    repeated = seen.where("group_size > 1").select("digest")
-    hits = stored(repeated.join(arrived, "digest", "left_semi"), "repeated-digests")
+    hits = stored(seen.select("digest").join(arrived, "digest", "left_semi"), "repeated-digests")
     compared = _perhaps_among(texts, hits).withColumn("new", F.lit(True))
     if kept_state:
         compared = compared.unionByName(_earlier_texts(arrived, hits, state, digest).withColumn("new", F.lit(False)))
@@ -117,10 +118,12 @@ def _remember(arrived: DataFrame, state: str) -> None:
     spark = arrived.sparkSession
     arrived.write.mode("append").parquet(f"{state}/arrived")
     # Without preallocated logs a partition with little state takes kilobytes, not megabytes.
+    # Closed after its task, it takes no memory while the other partitions are at work.
     with session_settings(
         spark,
         spark__sql__streaming__stateStore__providerClass=ROCKSDB,
         spark__sql__streaming__stateStore__rocksdb__allowFAllocate="false",
+        spark__sql__streaming__stateStore__unloadOnCommit="true",
     ):
         arrivals = spark.readStream.schema(arrived.schema).parquet(f"{state}/arrived")
         arrivals.groupBy("digest").agg(*_summary()).writeStream.format("noop").outputMode("update").option(

@@ -42,6 +42,11 @@ def test_exact_duplicates_of_odd_rows(spark):
     assert exact_duplicates(stored(docs.where("false"), "empty")).count() == 0
 
 
+def test_the_state_is_read_once(spark):
+    plan = exact_duplicates(odd_docs(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "BatchScan" not in plan
+
+
 def test_equal_digests_are_checked_against_the_texts(spark):
     docs = odd_docs(spark, [(1, "aa"), (2, "ab"), (3, "a a"), (4, "b")])
     rows = exact_duplicates(docs, digest=lambda text: F.substring(text, 1, 1)).collect()
