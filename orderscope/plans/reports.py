@@ -8,14 +8,17 @@ The analyses share scans. Most of them only sum sales and count distinct orders
 or customers, so they give the same result on lines already summed per order
 (:func:`order_totals`) or per order and product (:func:`product_totals`), which
 are made once and hold only the columns in question. However many tables a
-report has, the order lines themselves are read a fixed number of times.
+report has, the order lines themselves are read a fixed number of times, and
+lines of one order are brought together once, not for every count of orders.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -85,19 +88,41 @@ def product_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*keys).agg(F.sum("sales").alias("sales"))
 
 
-SHARED = {ORDERS: order_totals, PRODUCTS: product_totals, AUDITS: quality.one_row_audits}
+BY_ORDER = {ORDERS: order_totals, PRODUCTS: product_totals}
+# One task reads a whole bucket.
+LINES_PER_BUCKET = 1_000_000
 
 # Tables written at the same time: independent Spark jobs share the
 # executors, so small analyses do not leave most of them idle.
 PARALLEL_WRITES = 4
 
 
+@contextmanager
+def totals_by_order(lines: DataFrame, kind: str, buckets: int) -> Iterator[DataFrame]:
+    """The totals of ``kind`` as a table bucketed by order.
+
+    Each order is in one bucket, so Spark counts the orders of any group without shuffling
+    them. The catalog lists the table until the block ends; its files stay in the scratch folder.
+    """
+    spark = lines.sparkSession
+    table = f"report_{kind}_{uuid.uuid4().hex}"
+    totals = BY_ORDER[kind](lines.repartition(buckets, "order_id"))
+    totals.write.bucketBy(buckets, "order_id").option("path", scratch_path(spark, f"report-{kind}")).saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def _write_all(lines: DataFrame, folder: str, analyses) -> None:
+    spark = lines.sparkSession
+    kinds = {item[1] for item in analyses}
     made_from = {LINES: lines}
-    for kind in sorted({item[1] for item in analyses} - {LINES}):
-        path = scratch_path(lines.sparkSession, f"report-{kind}")
-        replace_table(SHARED[kind](lines), path)
-        made_from[kind] = read_table(lines.sparkSession, path)
+    if AUDITS in kinds:
+        path = scratch_path(spark, "report-audits")
+        replace_table(quality.one_row_audits(lines), path)
+        made_from[AUDITS] = read_table(spark, path)
+    buckets = max(spark.sparkContext.defaultParallelism, lines.count() // LINES_PER_BUCKET + 1)
 
     def write(item):
         name, kind, analysis = item[:3]
@@ -105,7 +130,9 @@ def _write_all(lines: DataFrame, folder: str, analyses) -> None:
         result = made_from[kind].select(analysis(lines).columns) if kind == AUDITS else analysis(made_from[kind])
         replace_table(result, os.path.join(folder, name))
 
-    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+    with ExitStack() as kept, ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for kind in sorted(kinds & BY_ORDER.keys()):
+            made_from[kind] = kept.enter_context(totals_by_order(lines, kind, buckets))
         list(pool.map(write, analyses))
 
 

@@ -1,14 +1,17 @@
 """Jobs that store tables: reruns replace, loads are idempotent, reports read back."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderscope import jobs
-from orderscope.plans import history, maintenance, reports
+from orderscope.plans import history, maintenance, products, reports, trends
 from orderscope.session import scratch_path, session_settings
 from orderscope.sources import tables
 from orderscope.sources.schema import ORDER_LINE_COLUMNS
 from orderscope.sources.sinks import read_table
+from tests.edge_rows import edge_lines
 
 
 def test_partitioned_write_replaces_on_rerun(spark, small):
@@ -70,6 +73,17 @@ def test_analysis_report_writes_what_each_analysis_returns(spark, request, sourc
     assert again == counts
 
 
+@pytest.mark.parametrize("kind, analysis", [("orders", trends.annual_sales), ("products", products.top_products)])
+def test_orders_are_counted_without_shuffling_them_again(spark, kind, analysis):
+    lines = edge_lines(spark)
+    with reports.totals_by_order(lines, kind, 5) as totals:
+        found = analysis(totals)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in plan and not re.search(r"hashpartitioning\([^)]*order_id", plan)
+        assert found.collect() == analysis(lines).collect()
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("report_")]
+
+
 def test_dashboard_tables_sum_written_revenue(spark, small):
     out = {r["panel"]: (r["row_count"], r["revenue"]) for r in jobs.dashboard_tables(spark, small).collect()}
     assert set(out) == {p for p, *_ in reports.DASHBOARD_PANELS}
