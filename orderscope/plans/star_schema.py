@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +39,30 @@ def _place_key() -> Column:
     return F.to_json(F.array(*PLACE))
 
 
+def _moment() -> Column:
+    """Order date, then row id, as one number that grows with them; NULLs come first.
+
+    Spark can keep the greatest number per group in a hash table. For the greatest struct it
+    would sort all lines.
+    """
+    day = F.coalesce(F.unix_date("order_date").cast("long"), F.lit(-(2**31) - 1)).cast("decimal(10,0)")
+    row = F.coalesce(F.col("row_id").cast("decimal(20,0)"), F.lit(Decimal(-(2**63) - 1)))
+    return day * F.lit(Decimal(10**20)) + row
+
+
 def _latest(lines: DataFrame, name: str, key: str, attributes: list[str]) -> DataFrame:
-    """One row per id with each attribute's latest known value, and one for lines without an id."""
+    """One row per id with each attribute's latest known value, and one for lines without an id.
+
+    Lines that agree in the id and all attributes are reduced to their latest moment first, so
+    only the variants of each id are sorted.
+    """
 
     def latest(attribute: str) -> Column:
-        seen = F.struct(F.col("order_date"), F.col("row_id"), F.col(attribute).alias("value"))
+        seen = F.struct(F.col("_moment"), F.col(attribute).alias("value"))
         return F.max(F.when(F.col(attribute).isNotNull(), seen))["value"].alias(attribute)
 
-    known = lines.where(F.col(name).isNotNull()).groupBy(name).agg(*[latest(a) for a in attributes])
+    variants = lines.where(F.col(name).isNotNull()).groupBy(name, *attributes).agg(F.max(_moment()).alias("_moment"))
+    known = variants.groupBy(name).agg(*[latest(a) for a in attributes])
     keyed = known.select(_key(name).alias(key), name, *attributes)
     return keyed.unionByName(lines.sparkSession.createDataFrame([(UNKNOWN,)], f"{key} string"), allowMissingColumns=True)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderscope import jobs
 from orderscope.operators.ranking import positioned
 from orderscope.operators.selection import in_range
-from orderscope.plans import completion, cube, maintenance, products, quality, shipping
+from orderscope.plans import completion, cube, maintenance, products, quality, shipping, star_schema
 from orderscope.sources import tables
 
 
@@ -83,6 +83,12 @@ def test_cube_does_not_shuffle_a_line_once_per_slice(spark, small):
     assert "Expand" not in plan
 
 
+@pytest.mark.parametrize("dimension", [star_schema.dim_customer, star_schema.dim_product])
+def test_dimensions_do_not_sort_the_lines(spark, small, dimension):
+    below_the_first_shuffle = _plan(dimension(tables.order_lines(spark, small))).rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in below_the_first_shuffle and "Sort" not in below_the_first_shuffle
+
+
 def test_dedup_leaves_single_lines_where_they_are(spark, small):
     plan = maintenance.dedup_order_lines(tables.order_lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     single, several = plan.split("Aggregate")[0], plan.split("Aggregate")[1:]

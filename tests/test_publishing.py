@@ -113,6 +113,20 @@ def test_every_fact_finds_one_row_in_each_dimension(spark):
     assert names["P1"] == "Phone v2" and names[None] is None
 
 
+def test_dimensions_take_the_latest_known_value(spark):
+    first, last = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    # Made-up lines: the later day beats the greater row id, which beats the greater name.
+    rows = [
+        ("A", first, 2**63 - 1, "z", "s1"), ("A", last, -(2**63), "b", None), ("A", last, -(2**63), "a", None),
+        ("B", None, 2**63 - 1, "z", None), ("B", dt.date(1, 1, 1), -(2**63), "a", None),
+        ("C", None, None, "z", "s1"), ("C", None, -(2**63), "a", "s2"), ("C", None, 5, None, None),
+        (None, last, 9, "z", "s3"),
+    ]
+    lines = spark.createDataFrame(rows, "customer_id string, order_date date, row_id long, customer_name string, segment string")
+    found = sorted(tuple(row) for row in star_schema.dim_customer(lines).collect())
+    assert found == [("#A", "A", "b", "s1"), ("#B", "B", "a", None), ("#C", "C", "a", "s2"), ("unknown", None, None, None)]
+
+
 def test_star_schema_of_an_empty_table(spark):
     found = star_schema.build_star_schema(edge_lines(spark).limit(0), scratch_path(spark, "star")).collect()
     assert {row[0]: row[1:] for row in found} == {
